@@ -73,3 +73,34 @@ def as_doubles(loans: DataFrame) -> DataFrame:
     return loans.select(*[
         F.col(f.name).cast("double").alias(f.name) if isinstance(f.dataType, T.DecimalType)
         else F.col(f.name) for f in loans.schema.fields])
+
+
+# Reference SQL (DuckDB dialect, raw tables as views) for the in-scope loans
+# and the loan mart's labels; used to check the jobs that count over them.
+IN_SCOPE_LOANS_SQL = """
+loaded AS (
+  SELECT * FROM ent1_loans UNION ALL BY NAME SELECT * FROM ent2_loans
+), scoped AS (
+  SELECT DISTINCT ON (enterprise, record_num_sf_ctf) *
+  FROM loaded WHERE state_fips = 17 AND cbsa_metro_code = 16980
+), tract_sets AS (
+  SELECT state_fips, county_fips, tract_2020, tract_minority_pct, tract_income_med,
+         tract_income_ratio, area_concentrated_poverty, area_high_opp, count(*) AS n
+  FROM scoped WHERE county_fips IS NOT NULL GROUP BY ALL
+), kept_tracts AS (
+  SELECT * FROM tract_sets
+  QUALIFY row_number() OVER (
+    PARTITION BY state_fips, county_fips, tract_2020
+    ORDER BY n DESC, tract_minority_pct ASC NULLS LAST, tract_income_med ASC NULLS LAST,
+             tract_income_ratio ASC NULLS LAST, area_concentrated_poverty ASC NULLS LAST,
+             area_high_opp ASC NULLS LAST) = 1
+), mart AS (
+  SELECT s.enterprise, s.record_num_sf_ctf, s.state_fips, s.county_fips, s.tract_2020,
+         s.rate_orig, t.area_concentrated_poverty, trim(c.county_name) AS county_name,
+         CASE t.area_concentrated_poverty WHEN 1 THEN 'Underserved'
+              WHEN 0 THEN 'Non-Underserved' END AS underserved
+  FROM scoped s
+  LEFT JOIN kept_tracts t USING (state_fips, county_fips, tract_2020)
+  LEFT JOIN county_lookup c USING (state_fips, county_fips)
+)
+"""

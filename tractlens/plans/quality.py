@@ -254,3 +254,17 @@ def validation_report(warehouse: Mapping[str, DataFrame], in_scope_raw: DataFram
     frames.append(_violations(bad, "fact_delinquency", "overflow", "delinquency_rate",
                               key_text(["delinquency_id"])))
     return _union(frames).distinct()
+
+
+# Reference SQL of the scope audit (DuckDB dialect, raw tables as views).
+SCOPE_ROW_COUNTS_SQL = """
+WITH loaded AS (SELECT * FROM ent1_loans UNION ALL BY NAME SELECT * FROM ent2_loans)
+SELECT enterprise, count(*)::BIGINT AS rows_read,
+       count(*) FILTER (WHERE state_fips = 17)::BIGINT AS rows_in_state,
+       count(*) FILTER (WHERE state_fips = 17 AND cbsa_metro_code = 16980)::BIGINT
+         AS rows_in_scope,
+       count(DISTINCT CASE WHEN state_fips = 17 AND cbsa_metro_code = 16980
+                           THEN record_num_sf_ctf END)::BIGINT AS loans_in_scope,
+       14 AS columns_kept
+FROM loaded GROUP BY enterprise
+"""

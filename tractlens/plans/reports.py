@@ -217,3 +217,34 @@ def delinquency_by_underserved(profile: DataFrame) -> DataFrame:
     return profile.select(
         "county_name", "pct_underserved", "avg_90_delinq",
         F.when(F.col("pct_underserved") > median, "High").otherwise("Low").alias("band"))
+
+
+# Reference SQL of the count-valued report datasets (DuckDB dialect).
+def _with_mart(body: str) -> str:
+    from tractlens.plans.marts import IN_SCOPE_LOANS_SQL
+    return "WITH " + IN_SCOPE_LOANS_SQL + body
+
+
+LOAN_VOLUME_BY_COUNTY_SQL = _with_mart("""
+SELECT county_name, count(*)::BIGINT AS loans FROM mart
+WHERE county_name IS NOT NULL GROUP BY county_name
+""")
+
+UNDERSERVED_SHARE_SQL = _with_mart("""
+SELECT underserved, count(*)::BIGINT AS loans,
+       count(*)::DOUBLE / (SELECT count(*) FROM mart WHERE underserved IS NOT NULL) AS share
+FROM mart WHERE underserved IS NOT NULL GROUP BY underserved
+""")
+
+OVERVIEW_KPIS_SQL = _with_mart("""
+SELECT count(*)::BIGINT AS total_loans,
+       count(DISTINCT tract_2020)::BIGINT AS tract_codes,
+       count(DISTINCT county_name)::BIGINT AS counties,
+       count(DISTINCT CASE WHEN area_concentrated_poverty = 1 THEN tract_2020 END)::BIGINT
+         AS underserved_tract_codes,
+       count(*) FILTER (WHERE area_concentrated_poverty = 1)::BIGINT AS underserved_loans,
+       CASE WHEN count(*) > 0 THEN
+         (count(*) FILTER (WHERE area_concentrated_poverty = 1)) * 100.0::DOUBLE / count(*)
+       END AS underserved_pct
+FROM mart
+""")

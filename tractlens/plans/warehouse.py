@@ -211,3 +211,23 @@ def merge_delinquency_release(existing: DataFrame, release: DataFrame) -> DataFr
     key = ["county_id", "year_month", "delinquency_type"]
     kept = existing.join(release.select(*key).distinct(), key, "left_anti")
     return kept.unionByName(release.select(*existing.columns))
+
+
+# Reference SQL of the borrower dimension (DuckDB dialect, raw tables as views).
+DIM_BORROWER_SQL = """
+WITH loaded AS (SELECT * FROM ent1_loans UNION ALL BY NAME SELECT * FROM ent2_loans),
+scoped AS (
+  SELECT DISTINCT ON (enterprise, record_num_sf_ctf) *
+  FROM loaded WHERE state_fips = 17 AND cbsa_metro_code = 16980
+), profiles AS (
+  SELECT DISTINCT race1_borr, ethnicity_borr, sex_borr, age_borr_cat, fthb FROM scoped
+)
+SELECT (row_number() OVER (ORDER BY race1_borr NULLS FIRST, ethnicity_borr NULLS FIRST,
+        sex_borr NULLS FIRST, age_borr_cat NULLS FIRST, fthb NULLS FIRST))::INTEGER
+         AS borrower_id, race1_borr, ethnicity_borr, sex_borr, age_borr_cat, fthb
+FROM profiles
+"""
+
+DIM_ENTERPRISE_SQL = """
+SELECT * FROM (VALUES (1, 1), (2, 2)) AS t(enterprise_id, enterprise_code)
+"""
