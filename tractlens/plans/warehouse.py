@@ -210,7 +210,7 @@ def merge_delinquency_release(existing: DataFrame, release: DataFrame) -> DataFr
     """
     key = ["county_id", "year_month", "delinquency_type"]
     kept = existing.join(release.select(*key).distinct(), key, "left_anti")
-    return kept.unionByName(release.select(*existing.columns))
+    return kept.select(*existing.columns).unionByName(release.select(*existing.columns))
 
 
 # Reference SQL of the borrower dimension (DuckDB dialect, raw tables as views).
