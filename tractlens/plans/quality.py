@@ -43,52 +43,73 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def repeated_keys(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
-    """Key values held by more than one row; null counts like any value."""
-    return (df.groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences"))
-            .where(F.col("occurrences") > 1)
-            .select(F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("key_columns"),
-                    key_text(cols).alias("key_value"), "occurrences"))
+def _key_rows(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
+    return df.select(F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("key_columns"),
+                     key_text(cols).alias("key_value"))
 
 
-def key_uniqueness_violations(loaded: DataFrame, warehouse: Mapping[str, DataFrame]) -> DataFrame:
-    frames = [repeated_keys(loaded, "loan_file_load", ["enterprise", "record_num_sf_ctf"])]
+def repeated_keys(keyed: Sequence[tuple[DataFrame, str, Sequence[str]]]) -> DataFrame:
+    """Key values held by more than one row, for many (table, key) pairs at once.
+
+    The key values of every table are stacked and counted in one aggregate
+    (one shuffle for all checks, combined map-side). Null counts like any value.
+    """
+    rows = _union([_key_rows(df, t, cols) for df, t, cols in keyed])
+    return (rows.groupBy("table_name", "key_columns", "key_value")
+            .agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1))
+
+
+def _warehouse_keys(warehouse: Mapping[str, DataFrame]):
+    keyed = []
     for table, df in warehouse.items():
-        frames.append(repeated_keys(df, table, [PRIMARY_KEYS[table]]))
+        keyed.append((df, table, [PRIMARY_KEYS[table]]))
         if table in NATURAL_KEYS:
-            frames.append(repeated_keys(df, table, NATURAL_KEYS[table]))
-    return _union(frames)
+            keyed.append((df, table, NATURAL_KEYS[table]))
+    return keyed
+
+
+def key_uniqueness_violations(loaded: DataFrame, warehouse: Mapping[str, DataFrame]) -> DataFrame:
+    keyed = [(loaded, "loan_file_load", ["enterprise", "record_num_sf_ctf"])]
+    return repeated_keys(keyed + _warehouse_keys(warehouse))
+
+
+def orphan_ids(warehouse: Mapping[str, DataFrame]) -> DataFrame:
+    """Non-null foreign ids without a parent row, for all relations in one anti-join."""
+    refs = _union([warehouse[child].where(F.col(col).isNotNull()).select(
+        F.lit(child).alias("child_table"), F.lit(col).alias("column_name"),
+        F.lit(parent).alias("_parent"), F.col(col).cast("bigint").alias("id_value"))
+        for child, col, parent, _ in FOREIGN_KEYS])
+    parents = _union([warehouse[parent].select(F.lit(parent).alias("_parent"),
+                                               F.col(pcol).cast("bigint").alias("id_value"))
+                      for parent, pcol in sorted({(p, c) for _, _, p, c in FOREIGN_KEYS})])
+    return refs.join(parents, ["_parent", "id_value"], "left_anti")
 
 
 def foreign_key_violations(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """Non-null foreign ids without a parent row, with the number of child rows."""
-    frames = []
-    for child, col, parent, pcol in FOREIGN_KEYS:
-        ids = warehouse[child].where(F.col(col).isNotNull()).select(F.col(col).alias("_id"))
-        parents = warehouse[parent].select(F.col(pcol).alias("_id"))
-        frames.append(ids.join(parents, "_id", "left_anti").groupBy("_id")
-                      .agg(F.count(F.lit(1)).alias("orphan_rows"))
-                      .select(F.lit(child).alias("child_table"), F.lit(col).alias("column_name"),
-                              F.col("_id").cast("bigint").alias("id_value"), "orphan_rows"))
-    return _union(frames)
+    return (orphan_ids(warehouse).groupBy("child_table", "column_name", "id_value")
+            .agg(F.count(F.lit(1)).alias("orphan_rows")))
 
 
-def not_null_violations(warehouse: Mapping[str, DataFrame]) -> DataFrame:
-    """Rows whose required columns are null, grouped by the row's own id."""
+def null_required(warehouse: Mapping[str, DataFrame]) -> DataFrame:
+    """(table, column, row id) for every null required column; a narrow scan per table."""
     frames = []
     for table, cols in REQUIRED_COLUMNS.items():
         pk = PRIMARY_KEYS[table]
-        df = warehouse[table]
-        for col in cols:
-            frames.append(df.where(F.col(col).isNull())
-                          .groupBy(F.coalesce(F.col(pk).cast("string"), F.lit("null"))
-                                   .alias("row_id"))
-                          .agg(F.count(F.lit(1)).alias("rows"))
-                          .select(F.lit(table).alias("table_name"),
-                                  F.lit(col).alias("column_name"), "row_id", "rows"))
+        names = F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in cols])
+        missing = F.filter(names, lambda x: x.isNotNull())
+        frames.append(warehouse[table].where(F.size(missing) > 0).select(
+            F.lit(table).alias("table_name"), F.explode(missing).alias("column_name"),
+            F.coalesce(F.col(pk).cast("string"), F.lit("null")).alias("row_id")))
     return _union(frames)
 
 
+def not_null_violations(warehouse: Mapping[str, DataFrame]) -> DataFrame:
+    """Rows whose required columns are null, grouped by the row's own id."""
+    return (null_required(warehouse).groupBy("table_name", "column_name", "row_id")
+            .agg(F.count(F.lit(1)).alias("rows")))
+
+
 DECIMAL_LOAN_COLUMNS = [c for c, t in LOAN_TYPES.items() if t.typeName() == "decimal"]
 
 
@@ -198,30 +219,38 @@ def _violations(df: DataFrame, table: str, check: str, column: str, value: Colum
                      F.lit(column).alias("column_name"), value.alias("key_value"))
 
 
+def _overflowing(raw: DataFrame, cols: Sequence[str]) -> Column:
+    """Names of the columns whose raw number does not fit its declared decimal type."""
+    fields = {f.name: f.dataType for f in raw.schema.fields}
+    names = F.array(*[F.when(overflows(F.col(c), fields[c], LOAN_TYPES[c]), F.lit(c))
+                      for c in cols])
+    return F.filter(names, lambda x: x.isNotNull())
+
+
 def validation_report(warehouse: Mapping[str, DataFrame], in_scope_raw: DataFrame,
                       delinquency_cells: DataFrame, county_keys: DataFrame) -> DataFrame:
     """Every violation of keys, foreign keys, required columns and declared types.
 
     ``in_scope_raw`` holds the in-scope loans with their untyped values and
     ``delinquency_cells`` the raw month cells of the delinquency fact; both
-    tell a value made null by overflow from one that was missing.
+    tell a value made null by overflow from one that was missing. All key
+    checks share one aggregate and all foreign keys one anti-join; the other
+    checks are narrow scans.
     """
-    frames = []
-    for table, df in warehouse.items():
-        pk = PRIMARY_KEYS[table]
-        rep = df.groupBy(pk).count().where(F.col("count") > 1)
-        frames.append(_violations(rep, table, "primary_key", pk, key_text([pk])))
-        if table in NATURAL_KEYS:
-            cols = NATURAL_KEYS[table]
-            rep = df.groupBy(*cols).count().where(F.col("count") > 1)
-            frames.append(_violations(rep, table, "natural_key", ",".join(cols), key_text(cols)))
-        for col in REQUIRED_COLUMNS[table]:
-            frames.append(_violations(df.where(F.col(col).isNull()), table, "not_null", col,
-                                      key_text([pk])))
-    for child, col, parent, pcol in FOREIGN_KEYS:
-        orphans = (warehouse[child].where(F.col(col).isNotNull()).select(col).distinct()
-                   .join(warehouse[parent].select(F.col(pcol).alias(col)), col, "left_anti"))
-        frames.append(_violations(orphans, child, "foreign_key", col, key_text([col])))
+    keyed = _warehouse_keys(warehouse)
+    repeated = repeated_keys(keyed).select(
+        "table_name",
+        F.when(F.col("key_columns").contains(",")
+               | ~F.col("key_columns").endswith("_id"), F.lit("natural_key"))
+        .otherwise(F.lit("primary_key")).alias("check"),
+        F.col("key_columns").alias("column_name"), "key_value")
+    orphans = orphan_ids(warehouse).select(
+        F.col("child_table").alias("table_name"), F.lit("foreign_key").alias("check"),
+        "column_name", F.col("id_value").cast("string").alias("key_value"))
+    nulls = null_required(warehouse).select(
+        "table_name", F.lit("not_null").alias("check"), "column_name",
+        F.col("row_id").alias("key_value"))
+    frames = [repeated, orphans, nulls]
     # Names longer than their limits.
     for table, col in [("dim_state", "state_name"), ("dim_county", "county_name"),
                        ("dim_cbsa", "cbsa_metro_name")]:
@@ -230,27 +259,39 @@ def validation_report(warehouse: Mapping[str, DataFrame], in_scope_raw: DataFram
                                   "overflow", col, key_text([PRIMARY_KEYS[table]])))
     # Loan measures left null because the loaded number did not fit.
     raw = in_scope_raw
-    fields = {f.name: f.dataType for f in raw.schema.fields}
     loan_id = (F.col("enterprise").cast("long") * 1_000_000_000_000
                + F.col("record_num_sf_ctf").cast("long"))
-    fact_ids = warehouse["fact_loans"].select("loan_id")
-    for col in ["income_annual", "ltv", "rate_orig", "upb_orig", "property_value"]:
-        bad = (raw.where(overflows(F.col(col), fields[col], LOAN_TYPES[col]))
-               .select(loan_id.alias("loan_id")).join(fact_ids, "loan_id", "left_semi")
-               .distinct())
-        frames.append(_violations(bad, "fact_loans", "overflow", col, key_text(["loan_id"])))
+    measures = ["income_annual", "ltv", "rate_orig", "upb_orig", "property_value"]
+    bad_loans = (raw.select(loan_id.alias("loan_id"),
+                            F.explode(_overflowing(raw, measures)).alias("column_name"))
+                 .join(warehouse["fact_loans"].select("loan_id"), "loan_id", "left_semi"))
+    frames.append(bad_loans.select(F.lit("fact_loans").alias("table_name"),
+                                   F.lit("overflow").alias("check"), "column_name",
+                                   F.col("loan_id").cast("string").alias("key_value")))
     # Tract attributes of the dimension left null by an overflowing loaded value.
+    attrs = ["tract_minority_pct", "tract_income_med", "tract_income_ratio"]
+    bad_tracts = raw.select("state_fips", "county_fips", "tract_2020",
+                            F.explode(_overflowing(raw, attrs)).alias("column_name"))
     tracts = warehouse["dim_tract"].join(
         county_keys.select("county_id", "state_fips", "county_fips"), "county_id")
-    for col in ["tract_minority_pct", "tract_income_med", "tract_income_ratio"]:
-        bad_keys = (raw.where(overflows(F.col(col), fields[col], LOAN_TYPES[col]))
-                    .select("state_fips", "county_fips", "tract_2020").distinct())
-        hit = (tracts.where(F.col(col).isNull())
-               .join(bad_keys, ["state_fips", "county_fips", "tract_2020"], "left_semi"))
-        frames.append(_violations(hit, "dim_tract", "overflow", col, key_text(["tract_id"])))
+    null_attrs = tracts.select(
+        "tract_id", F.col("state_fips").cast("double").alias("state_fips"),
+        F.col("county_fips").cast("double").alias("county_fips"),
+        F.col("tract_2020").cast("double").alias("tract_2020"),
+        F.explode(F.filter(F.array(*[F.when(F.col(a).isNull(), F.lit(a)) for a in attrs]),
+                           lambda x: x.isNotNull())).alias("column_name"))
+    hit = null_attrs.join(
+        bad_tracts.select(*[F.col(c).cast("double").alias(c)
+                            for c in ("state_fips", "county_fips", "tract_2020")],
+                          "column_name"),
+        ["state_fips", "county_fips", "tract_2020", "column_name"], "left_semi")
+    frames.append(hit.select(F.lit("dim_tract").alias("table_name"),
+                             F.lit("overflow").alias("check"), "column_name",
+                             F.col("tract_id").cast("string").alias("key_value")))
     # Delinquency rates left null because the cell's number did not fit.
     cell = F.trim(F.col("cell")).try_cast("double")
-    bad = delinquency_cells.where(cell.isNotNull() & ~F.isnan(cell) & to_rate(F.col("cell")).isNull())
+    bad = delinquency_cells.where(cell.isNotNull() & ~F.isnan(cell)
+                                  & to_rate(F.col("cell")).isNull())
     frames.append(_violations(bad, "fact_delinquency", "overflow", "delinquency_rate",
                               key_text(["delinquency_id"])))
     return _union(frames).distinct()
