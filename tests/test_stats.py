@@ -119,7 +119,7 @@ def test_logistic_matches_newton_solution(spark, sf001):
     X = np.column_stack([np.ones(len(train))] + [train[c].to_numpy() for c in FEATURES])
     beta = _newton_logistic(X, train["high_rate"].to_numpy().astype(float))
     got = np.array([model.intercept, *model.coefficients])
-    assert np.max(np.abs(got - beta) / np.maximum(1.0, np.abs(beta))) < 1e-4
+    assert np.max(np.abs(got - beta) / np.maximum(1e-12, np.abs(beta))) < 1e-9
     assert model.n_train == len(train)
 
 

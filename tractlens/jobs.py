@@ -9,6 +9,7 @@ and commit-marked runs (see ``tractlens.sources.store``).
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -146,13 +147,15 @@ def build_warehouse(w: Workload, root: str, run_id: str | None = None) -> DataFr
     return spark.createDataFrame(rows, "table_name string, row_count bigint, violations bigint")
 
 
-def warehouse_root(spark: SparkSession) -> str:
-    return f"{shared_folder(spark)}/warehouse"
+def warehouse_root(spark: SparkSession, folder: str, scope: Scope = Scope()) -> str:
+    """Store of the warehouse built from one input folder and scope."""
+    key = f"{folder.rstrip('/')}|{scope.state_fips}|{scope.cbsa_metro_code}"
+    return f"{shared_folder(spark)}/warehouse/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
 def warehouse_build(spark: SparkSession, folder: str, scope: Scope = Scope()) -> DataFrame:
     """Build, validate and write the warehouse; one row per table with rows and violations."""
-    return build_warehouse(workload(spark, folder, scope), warehouse_root(spark))
+    return build_warehouse(workload(spark, folder, scope), warehouse_root(spark, folder, scope))
 
 
 def warehouse_validation_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -257,7 +260,7 @@ def answer_questions(spark: SparkSession, warehouse: dict, root: str) -> DataFra
 def business_questions_run(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse once, answer the twelve questions over the stored tables."""
     w = workload(spark, folder)
-    root = warehouse_root(spark)
+    root = warehouse_root(spark, folder)
     run_id = store.write_tables(spark, root, w.warehouse_tables())
     tables = store.read_tables(spark, root, WAREHOUSE_TABLES, run_id)
     return answer_questions(spark, tables, f"{shared_folder(spark)}/business_questions")

@@ -27,7 +27,49 @@ def fit_logistic(train: DataFrame, label: str, features: Sequence[str],
                             tol=tol, regParam=1.0 / (inverse_strength * n), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, family="binomial")
     model = lr.fit(assembled)
-    return float(model.intercept), [float(c) for c in model.coefficients], n
+    beta = [float(model.intercept), *[float(c) for c in model.coefficients]]
+    beta = newton_refine(train, label, features, beta, 1.0 / inverse_strength)
+    return beta[0], beta[1:], n
+
+
+def newton_refine(rows: DataFrame, label: str, features: Sequence[str], beta: list[float],
+                  penalty: float, steps: int = 2) -> list[float]:
+    """Polish a near-optimal solution with full Newton steps.
+
+    Each step is one aggregate over the rows: the gradient and Hessian of the
+    penalised log-loss (k + k(k+1)/2 sums) at the current coefficients; the
+    k-by-k Newton system is then solved on the driver. From the L-BFGS
+    solution one or two steps reach the exact minimiser to machine precision.
+    """
+    import numpy as np
+
+    xs = [F.lit(1.0)] + [F.col(f).cast("double") for f in features]
+    k = len(xs)
+    for _ in range(steps):
+        m = margin(beta[0], beta[1:], features)
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
+        w = p * (F.lit(1.0) - p)
+        r = p - F.col(label).cast("double")
+        aggs = [F.sum(r * xs[i]).alias(f"g{i}") for i in range(k)]
+        aggs += [F.sum(w * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(k) for j in range(i, k)]
+        row = rows.agg(*aggs).first()
+        g = np.array([row[f"g{i}"] for i in range(k)], dtype=float)
+        h = np.empty((k, k))
+        for i in range(k):
+            for j in range(i, k):
+                h[i, j] = h[j, i] = row[f"h{i}_{j}"]
+        b = np.array(beta)
+        pen = np.full(k, penalty)
+        pen[0] = 0.0
+        g += pen * b
+        h += np.diag(pen)
+        step = np.linalg.solve(h, g)
+        if not np.all(np.isfinite(step)):
+            break
+        beta = list(b - step)
+        if np.max(np.abs(step) / np.maximum(np.abs(beta), 1e-12)) < 1e-14:
+            break
+    return [float(x) for x in beta]
 
 
 def margin(intercept: float, coefficients: Sequence[float], features: Sequence[str]) -> Column:

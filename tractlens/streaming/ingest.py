@@ -22,9 +22,18 @@ from tractlens.sources.loans import in_scope, type_loans
 from tractlens.session import new_run_id
 
 
+# Version of the streaming logic; a change of output rules starts new state
+# instead of resuming from checkpoints written under the old rules.
+LOGIC_VERSION = 2
+
+
 def stream_root(base: str, job: str, inputs: Sequence[str]) -> str:
-    """Folder of one job's sinks and checkpoints, fixed for a given set of inputs."""
-    digest = hashlib.sha1("\n".join(inputs).encode()).hexdigest()[:16]
+    """Folder of one job's sinks and checkpoints, fixed for a given set of inputs.
+
+    Restarts of the same job on the same inputs resume from this folder.
+    """
+    key = "\n".join([f"v{LOGIC_VERSION}", *inputs])
+    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     return f"{base.rstrip('/')}/streams/{job}/{digest}"
 
 

@@ -73,13 +73,16 @@ class Workload:
         return self.in_scope.select(*EXTRACT_COLUMNS)
 
     # Dimensions ---------------------------------------------------------------
+    # Dimensions are small and read by many later steps (every fact, mart and
+    # check); each is computed once and checkpointed, so its distinct and
+    # numbering window run a single time per job.
     @cached_property
     def dim_state(self) -> DataFrame:
-        return warehouse.dim_state(self.in_scope, self.county_lookup)
+        return materialize(warehouse.dim_state(self.in_scope, self.county_lookup))
 
     @cached_property
     def dim_cbsa(self) -> DataFrame:
-        return warehouse.dim_cbsa(self.in_scope, self.metro_lookup)
+        return materialize(warehouse.dim_cbsa(self.in_scope, self.metro_lookup))
 
     @cached_property
     def dim_enterprise(self) -> DataFrame:
@@ -87,7 +90,8 @@ class Workload:
 
     @cached_property
     def county_keys(self) -> DataFrame:
-        return warehouse.county_keys(self.in_scope, self.dim_state, self.county_lookup)
+        return materialize(warehouse.county_keys(self.in_scope, self.dim_state,
+                                                 self.county_lookup))
 
     @cached_property
     def dim_county(self) -> DataFrame:
@@ -95,7 +99,7 @@ class Workload:
 
     @cached_property
     def tract_keys(self) -> DataFrame:
-        return warehouse.tract_keys(self.in_scope, self.county_keys)
+        return materialize(warehouse.tract_keys(self.in_scope, self.county_keys))
 
     @cached_property
     def dim_tract(self) -> DataFrame:
@@ -103,7 +107,7 @@ class Workload:
 
     @cached_property
     def dim_borrower(self) -> DataFrame:
-        return warehouse.dim_borrower(self.in_scope)
+        return materialize(warehouse.dim_borrower(self.in_scope))
 
     # Facts ----------------------------------------------------------------------
     @cached_property
