@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from tractlens import jobs
-from tractlens.plans import quality, reports, warehouse
+from tractlens.plans import questions, quality, reports, warehouse
 
 CASES = [
     ("scope_row_counts", jobs.scope_row_counts, quality.SCOPE_ROW_COUNTS_SQL),
@@ -15,6 +15,12 @@ CASES = [
     ("loan_volume_by_county", jobs.loan_volume_by_county, reports.LOAN_VOLUME_BY_COUNTY_SQL),
     ("underserved_share", jobs.underserved_share, reports.UNDERSERVED_SHARE_SQL),
     ("overview_kpis", jobs.overview_kpis, reports.OVERVIEW_KPIS_SQL),
+    ("dim_state_build", jobs.dim_state_build, warehouse.DIM_STATE_SQL),
+    ("dim_cbsa_build", jobs.dim_cbsa_build, warehouse.DIM_CBSA_SQL),
+    ("dim_county_build", jobs.dim_county_build, warehouse.DIM_COUNTY_SQL),
+    ("race_mix_by_tract", jobs.race_mix_by_tract, questions.RACE_MIX_BY_TRACT_SQL),
+    ("unmatched_lookups", jobs.unmatched_lookups, quality.UNMATCHED_LOOKUPS_SQL),
+    ("duplicate_loan_records", jobs.duplicate_loan_records, quality.DUPLICATE_LOAN_RECORDS_SQL),
 ]
 TABLES = ["ent1_loans", "ent2_loans", "county_lookup", "metro_lookup", "delinq_30_89_wide",
           "delinq_90_plus_wide"]

@@ -309,3 +309,33 @@ SELECT enterprise, count(*)::BIGINT AS rows_read,
        14 AS columns_kept
 FROM loaded GROUP BY enterprise
 """
+
+UNMATCHED_LOOKUPS_SQL = """
+WITH loaded AS (SELECT * FROM ent1_loans UNION ALL BY NAME SELECT * FROM ent2_loans),
+scoped AS (
+  SELECT DISTINCT ON (enterprise, record_num_sf_ctf) *
+  FROM loaded WHERE state_fips = 17 AND cbsa_metro_code = 16980
+), counts AS (
+  SELECT count(*) FILTER (WHERE county_fips IS NULL) AS no_county,
+         count(*) FILTER (WHERE enterprise IS NULL OR enterprise NOT IN (1, 2)) AS no_enterprise,
+         count(*) FILTER (WHERE cbsa_metro_code NOT IN (SELECT cbsa_metro_code FROM metro_lookup))
+           AS no_cbsa,
+         count(*) AS total
+  FROM scoped
+)
+SELECT * FROM (
+  SELECT 'county_id' AS id_name, no_county::BIGINT AS unmatched, total::BIGINT AS total FROM counts
+  UNION ALL SELECT 'tract_id', no_county::BIGINT, total::BIGINT FROM counts
+  UNION ALL SELECT 'borrower_id', 0::BIGINT, total::BIGINT FROM counts
+  UNION ALL SELECT 'enterprise_id', no_enterprise::BIGINT, total::BIGINT FROM counts
+  UNION ALL SELECT 'cbsa_id', no_cbsa::BIGINT, total::BIGINT FROM counts
+)
+"""
+
+DUPLICATE_LOAN_RECORDS_SQL = """
+WITH loaded AS (SELECT * FROM ent1_loans UNION ALL BY NAME SELECT * FROM ent2_loans)
+SELECT enterprise::INTEGER AS enterprise, record_num_sf_ctf::BIGINT AS record_num_sf_ctf,
+       count(*)::BIGINT AS occurrences, count(DISTINCT loaded) = 1 AS identical,
+       bool_and(coalesce(state_fips = 17 AND cbsa_metro_code = 16980, false)) AS in_scope
+FROM loaded GROUP BY enterprise, record_num_sf_ctf HAVING count(*) > 1
+"""

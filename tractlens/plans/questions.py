@@ -175,3 +175,21 @@ QUESTIONS = {
     "terms_by_enterprise_poverty": terms_by_enterprise_poverty,
     "county_terms_vs_delinquency": county_terms_vs_delinquency,
 }
+
+
+# Reference SQL of the count-valued question (DuckDB dialect, raw tables as views):
+# loans whose ids all resolve are the in-scope loans with a county code, a known
+# purchaser and a metro code the lookup knows.
+def _facts_sql(body: str) -> str:
+    from tractlens.plans.marts import IN_SCOPE_LOANS_SQL
+    return ("WITH " + IN_SCOPE_LOANS_SQL + """, facts AS (
+  SELECT * FROM scoped
+  WHERE state_fips IS NOT NULL AND county_fips IS NOT NULL AND enterprise IN (1, 2)
+    AND cbsa_metro_code IN (SELECT cbsa_metro_code FROM metro_lookup)
+)
+""" + body)
+
+
+RACE_MIX_BY_TRACT_SQL = _facts_sql("""
+SELECT tract_2020, race1_borr, count(*)::BIGINT AS total_loans FROM facts GROUP BY ALL
+""")

@@ -231,3 +231,38 @@ FROM profiles
 DIM_ENTERPRISE_SQL = """
 SELECT * FROM (VALUES (1, 1), (2, 2)) AS t(enterprise_id, enterprise_code)
 """
+
+
+def _with_scope(body: str) -> str:
+    from tractlens.plans.marts import IN_SCOPE_LOANS_SQL
+    return "WITH " + IN_SCOPE_LOANS_SQL + ", " + body
+
+
+_STATES_SQL = """
+dim_state AS (
+  SELECT (row_number() OVER (ORDER BY state_fips))::INTEGER AS state_id, state_fips, state_name
+  FROM (SELECT DISTINCT state_fips FROM scoped WHERE state_fips IS NOT NULL)
+  JOIN (SELECT state_fips, min(trim(state_name)) AS state_name FROM county_lookup
+        GROUP BY state_fips) USING (state_fips)
+)
+"""
+
+DIM_STATE_SQL = _with_scope(_STATES_SQL + "SELECT * FROM dim_state")
+
+DIM_CBSA_SQL = _with_scope("""
+codes AS (SELECT DISTINCT cbsa_metro_code FROM scoped WHERE cbsa_metro_code IS NOT NULL)
+SELECT (row_number() OVER (ORDER BY cbsa_metro_code))::INTEGER AS cbsa_id, cbsa_metro_code,
+       trim(cbsa_metro_name) AS cbsa_metro_name
+FROM codes JOIN metro_lookup USING (cbsa_metro_code)
+""")
+
+DIM_COUNTY_SQL = _with_scope(_STATES_SQL + """,
+counties AS (
+  SELECT DISTINCT state_fips, county_fips FROM scoped
+  WHERE state_fips IS NOT NULL AND county_fips IS NOT NULL
+)
+SELECT (row_number() OVER (ORDER BY c.state_fips, c.county_fips))::INTEGER AS county_id,
+       d.state_id, c.county_fips, trim(l.county_name) AS county_name
+FROM counties c LEFT JOIN dim_state d USING (state_fips)
+LEFT JOIN county_lookup l USING (state_fips, county_fips)
+""")
