@@ -19,7 +19,10 @@ def conform(col: Column, source: T.DataType, target: T.DataType) -> Column:
     half away from zero to the target scale, and values that do not fit the
     target type become null instead of failing the job. Integers are parsed
     through a decimal so that text such as ``31.0`` still reads as 31.
+    Text targets keep the value as text.
     """
+    if isinstance(target, T.StringType):
+        return col.cast(T.StringType())
     if isinstance(source, T.StringType):
         value = F.trim(col).try_cast(T.DoubleType())
     elif isinstance(source, (T.FloatType, T.DoubleType)):
@@ -72,6 +75,12 @@ def compose_fips(state: Column, county: Column) -> Column:
     return state.cast("long") * 1000 + county.cast("long")
 
 
+def split_fips(col: Column) -> tuple[Column, Column]:
+    """(state, county) parts of a 5-digit county code: code // 1000 and code % 1000."""
+    code = col.cast("long")
+    return F.floor(code / 1000).cast("int"), (code % 1000).cast("int")
+
+
 def decode(col: Column, mapping: Mapping) -> Column:
     """Map codes to labels with a literal map; unknown codes and nulls become null."""
     pairs = []

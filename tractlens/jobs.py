@@ -314,6 +314,11 @@ def delinquency_heatmap(spark: SparkSession, folder: str, counties: list[str] |
     return reports.delinquency_heatmap(w.delinquency_mart, names)
 
 
+def county_cohort_ttests(spark: SparkSession, folder: str) -> DataFrame:
+    """Underserved-versus-other t-tests on rate, LTV, DTI and income within each county."""
+    return reports.county_cohort_ttests(workload(spark, folder).loan_mart)
+
+
 def enterprise_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return reports.enterprise_comparison(workload(spark, folder).loan_mart)
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tractlens.functions.columns import fixed, mean_double, scientific, significance_stars
-from tractlens.operators.aggregates import equal_width_bins, exact_percentiles
+from tractlens.operators.aggregates import equal_width_bins, exact_percentiles, pivot_mean
 from tractlens.operators.ttest import pooled_ttests
 
 COHORT_METRICS = ["rate_orig", "ltv", "dti_cat", "income_annual"]
@@ -120,6 +120,21 @@ def delinquency_heatmap(delinquency_mart: DataFrame, counties: Sequence[str]) ->
             .agg(F.avg("delinquency_rate").alias("mean_rate")))
 
 
+def delinquency_heatmap_matrix(delinquency_mart: DataFrame, counties: Sequence[str],
+                               years: Sequence[int]) -> DataFrame:
+    """The heatmap as a county-by-year matrix of mean 90+ day rates."""
+    rows = (delinquency_mart.where((F.col("delinquency_type") == "90_plus")
+                                   & F.col("county_name").isin(list(counties)))
+            .withColumn("year", F.year("year_month")))
+    return pivot_mean(rows, ["county_name"], "year", "delinquency_rate", years)
+
+
+def county_cohort_ttests(mart: DataFrame) -> DataFrame:
+    """The four underserved-versus-other t-tests within each named county, in one pass."""
+    return pooled_ttests(mart.where(F.col("county_name").isNotNull()),
+                         "area_concentrated_poverty", COHORT_METRICS, ["county_name"])
+
+
 def regression_table(fit: DataFrame) -> DataFrame:
     """The seven non-intercept terms, rounded for display, with R² and N on every row."""
     return fit.where(F.col("position") > 0).select(
