@@ -1,5 +1,6 @@
 """Jobs compared with their reference SQL on DuckDB over the same raw tables."""
 
+import decimal
 import math
 
 import duckdb
@@ -18,6 +19,10 @@ CASES = [
     ("dim_state_build", jobs.dim_state_build, warehouse.DIM_STATE_SQL),
     ("dim_cbsa_build", jobs.dim_cbsa_build, warehouse.DIM_CBSA_SQL),
     ("dim_county_build", jobs.dim_county_build, warehouse.DIM_COUNTY_SQL),
+    ("dim_tract_build", jobs.dim_tract_build, warehouse.DIM_TRACT_SQL),
+    ("tract_attribute_conflicts", jobs.tract_attribute_conflicts,
+     quality.TRACT_ATTRIBUTE_CONFLICTS_SQL),
+    ("county_coverage_check", jobs.county_coverage_check, quality.COUNTY_COVERAGE_SQL),
     ("race_mix_by_tract", jobs.race_mix_by_tract, questions.RACE_MIX_BY_TRACT_SQL),
     ("unmatched_lookups", jobs.unmatched_lookups, quality.UNMATCHED_LOOKUPS_SQL),
     ("duplicate_loan_records", jobs.duplicate_loan_records, quality.DUPLICATE_LOAN_RECORDS_SQL),
@@ -31,6 +36,8 @@ def _rows(frame):
     for row in frame.itertuples(index=False):
         vals = []
         for v in row:
+            if isinstance(v, decimal.Decimal):
+                v = float(v)
             if v is None or (isinstance(v, float) and math.isnan(v)) or v is getattr(
                     __import__("pandas"), "NA"):
                 vals.append(None)

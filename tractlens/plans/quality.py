@@ -339,3 +339,61 @@ SELECT enterprise::INTEGER AS enterprise, record_num_sf_ctf::BIGINT AS record_nu
        bool_and(coalesce(state_fips = 17 AND cbsa_metro_code = 16980, false)) AS in_scope
 FROM loaded GROUP BY enterprise, record_num_sf_ctf HAVING count(*) > 1
 """
+
+TRACT_ATTRIBUTE_CONFLICTS_SQL = """
+WITH loaded AS (SELECT * FROM ent1_loans UNION ALL BY NAME SELECT * FROM ent2_loans),
+scoped AS (
+  SELECT DISTINCT ON (enterprise, record_num_sf_ctf) *
+  FROM loaded WHERE state_fips = 17 AND cbsa_metro_code = 16980
+), sets AS (
+  SELECT state_fips, county_fips, tract_2020, tract_minority_pct, tract_income_med,
+         tract_income_ratio, area_concentrated_poverty, area_high_opp, count(*) AS loans
+  FROM scoped WHERE county_fips IS NOT NULL GROUP BY ALL
+), ranked AS (
+  SELECT *, row_number() OVER w AS choice,
+         count(*) OVER (PARTITION BY state_fips, county_fips, tract_2020) AS combos
+  FROM sets
+  WINDOW w AS (PARTITION BY state_fips, county_fips, tract_2020
+               ORDER BY loans DESC, tract_minority_pct ASC NULLS LAST,
+                        tract_income_med ASC NULLS LAST, tract_income_ratio ASC NULLS LAST,
+                        area_concentrated_poverty ASC NULLS LAST, area_high_opp ASC NULLS LAST)
+)
+SELECT state_fips, county_fips, tract_2020,
+       CAST(tract_minority_pct AS DECIMAL(6,2)) AS tract_minority_pct,
+       CAST(tract_income_med AS DECIMAL(14,2)) AS tract_income_med,
+       CAST(tract_income_ratio AS DECIMAL(8,4)) AS tract_income_ratio,
+       area_concentrated_poverty, area_high_opp, loans::BIGINT AS loans, choice = 1 AS kept
+FROM ranked WHERE combos >= 2
+"""
+
+COUNTY_COVERAGE_SQL = """
+WITH loaded AS (SELECT * FROM ent1_loans UNION ALL BY NAME SELECT * FROM ent2_loans),
+scoped AS (
+  SELECT DISTINCT ON (enterprise, record_num_sf_ctf) *
+  FROM loaded WHERE state_fips = 17 AND cbsa_metro_code = 16980
+), counties AS (
+  SELECT state_fips, county_fips, count(*)::BIGINT AS loans,
+         state_fips::BIGINT * 1000 + county_fips AS fips
+  FROM scoped WHERE state_fips IS NOT NULL AND county_fips IS NOT NULL GROUP BY ALL
+), s30 AS (
+  SELECT DISTINCT TRY_CAST(regexp_replace(fips_code, '[''\\s]', '', 'g') AS BIGINT) AS fips
+  FROM delinq_30_89_wide
+), cells90 AS (
+  UNPIVOT (SELECT fips_code, COLUMNS('^m[0-9]{4}_(0[1-9]|1[0-2])$') FROM delinq_90_plus_wide)
+  ON COLUMNS(* EXCLUDE (fips_code)) INTO NAME month VALUE cell
+), s90 AS (
+  SELECT TRY_CAST(regexp_replace(fips_code, '[''\\s]', '', 'g') AS BIGINT) AS fips,
+         count(*) FILTER (WHERE TRY_CAST(trim(cell) AS DOUBLE) IS NOT NULL
+                          AND NOT isnan(TRY_CAST(trim(cell) AS DOUBLE))) AS rated
+  FROM cells90 GROUP BY 1
+), present90 AS (
+  SELECT DISTINCT TRY_CAST(regexp_replace(fips_code, '[''\\s]', '', 'g') AS BIGINT) AS fips
+  FROM delinq_90_plus_wide
+)
+SELECT c.state_fips, c.county_fips, c.loans,
+       c.fips IN (SELECT fips FROM s30 WHERE fips IS NOT NULL) AS in_30_89,
+       c.fips IN (SELECT fips FROM present90 WHERE fips IS NOT NULL) AS in_90_plus,
+       coalesce((SELECT max(rated) FROM s90 WHERE s90.fips = c.fips), 0)::BIGINT
+         AS rated_months_90_plus
+FROM counties c
+"""

@@ -266,3 +266,19 @@ SELECT (row_number() OVER (ORDER BY c.state_fips, c.county_fips))::INTEGER AS co
 FROM counties c LEFT JOIN dim_state d USING (state_fips)
 LEFT JOIN county_lookup l USING (state_fips, county_fips)
 """)
+
+DIM_TRACT_SQL = _with_scope("""
+counties AS (
+  SELECT (row_number() OVER (ORDER BY state_fips, county_fips))::INTEGER AS county_id,
+         state_fips, county_fips
+  FROM (SELECT DISTINCT state_fips, county_fips FROM scoped
+        WHERE state_fips IS NOT NULL AND county_fips IS NOT NULL)
+)
+SELECT (row_number() OVER (ORDER BY c.county_id, t.tract_2020))::INTEGER AS tract_id,
+       c.county_id, t.tract_2020,
+       CAST(t.tract_minority_pct AS DECIMAL(6,2)) AS tract_minority_pct,
+       CAST(t.tract_income_med AS DECIMAL(14,2)) AS tract_income_med,
+       CAST(t.tract_income_ratio AS DECIMAL(8,4)) AS tract_income_ratio,
+       t.area_concentrated_poverty, t.area_high_opp
+FROM kept_tracts t JOIN counties c USING (state_fips, county_fips)
+""")
