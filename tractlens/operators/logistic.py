@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 
 def fit_logistic(train: DataFrame, label: str, features: Sequence[str],
-                 inverse_strength: float = 1.0, max_iter: int = 1000, tol: float = 1e-12):
+                 inverse_strength: float = 1.0, max_iter: int = 200, tol: float = 1e-6):
     """Minimise sum(log-loss) + ||w||² / (2C) over ``train`` on raw feature scales.
 
     MLlib averages the loss over the rows, so the same objective is reached
     with regParam = 1 / (C n) and no feature standardisation; the intercept is
-    not penalised. Returns (intercept, coefficients, n_train).
+    not penalised. L-BFGS brings the coefficients close; Newton steps on
+    distributed gradient and Hessian sums then reach the exact minimiser.
+    Returns (intercept, coefficients, n_train).
     """
     n = train.count()
     if n == 0:
@@ -33,13 +35,14 @@ def fit_logistic(train: DataFrame, label: str, features: Sequence[str],
 
 
 def newton_refine(rows: DataFrame, label: str, features: Sequence[str], beta: list[float],
-                  penalty: float, steps: int = 2) -> list[float]:
+                  penalty: float, steps: int = 8) -> list[float]:
     """Polish a near-optimal solution with full Newton steps.
 
     Each step is one aggregate over the rows: the gradient and Hessian of the
     penalised log-loss (k + k(k+1)/2 sums) at the current coefficients; the
     k-by-k Newton system is then solved on the driver. From the L-BFGS
-    solution one or two steps reach the exact minimiser to machine precision.
+    solution a few steps reach the exact minimiser to machine precision;
+    steps stop once the update is below 1e-13 of the coefficients.
     """
     import numpy as np
 
@@ -67,7 +70,7 @@ def newton_refine(rows: DataFrame, label: str, features: Sequence[str], beta: li
         if not np.all(np.isfinite(step)):
             break
         beta = list(b - step)
-        if np.max(np.abs(step) / np.maximum(np.abs(beta), 1e-12)) < 1e-14:
+        if np.max(np.abs(step) / np.maximum(np.abs(beta), 1e-12)) < 1e-13:
             break
     return [float(x) for x in beta]
 

@@ -17,6 +17,7 @@ from tractlens.operators.aggregates import exact_percentiles
 from tractlens.operators.logistic import fit_logistic, margin
 from tractlens.operators.ols import ols_fit
 from tractlens.plans.marts import FEATURES, TERM_NAMES
+from tractlens.session import materialize
 
 log = logging.getLogger(__name__)
 
@@ -112,8 +113,9 @@ class HighRateModel:
 
     def __init__(self, model_rows: DataFrame, seed: int = 42, test_share: float = 0.2,
                  labelled: DataFrame | None = None):
-        self.rows = labelled if labelled is not None else labelled_rows(
-            model_rows, seed, test_share)
+        rows = labelled if labelled is not None else labelled_rows(model_rows, seed, test_share)
+        # The fit passes over the rows many times: cut their lineage once.
+        self.rows = materialize(rows)
         train = self.rows.where(~F.col("is_test"))
         self.intercept, self.coefficients, self.n_train = fit_logistic(
             train, "high_rate", FEATURES)
