@@ -190,10 +190,9 @@ def rate_distribution_by_minority(mart: DataFrame,
         band = F.when(cond, label) if band is None else band.when(cond, label)
     banded = rows.withColumn("band", band).where(F.col("band").isNotNull())
     pcts = exact_percentiles(banded, ["band"], "rate_orig", [0.1, 0.25, 0.5, 0.75, 0.9],
-                             ["p10", "p25", "p50", "p75", "p90"])
-    means = banded.groupBy("band").agg(mean_double(F.col("rate_orig")).alias("mean_rate"))
-    return (pcts.join(means, "band").select(
-        "band", F.col("n").alias("loans"), "mean_rate", "p10", "p25", "p50", "p75", "p90"))
+                             ["p10", "p25", "p50", "p75", "p90"], with_mean=True)
+    return pcts.select("band", F.col("n").alias("loans"), F.col("mean").alias("mean_rate"),
+                       "p10", "p25", "p50", "p75", "p90")
 
 
 def _num(x: float) -> str:
@@ -209,10 +208,9 @@ def leverage_by_demographic(fact_loans: DataFrame, dim_borrower: DataFrame,
                                          F.col("dti_cat").cast("decimal(12,2)").alias("dti_cat")],
                         "metric", "value")
     pcts = exact_percentiles(long, ["attr_value", "metric"], "value", [0.25, 0.5, 0.75],
-                             ["p25", "median", "p75"])
-    means = long.groupBy("attr_value", "metric").agg(mean_double(F.col("value")).alias("mean"))
-    return pcts.join(means, ["attr_value", "metric"], "inner").select(
-        "attr_value", "metric", F.col("n").alias("loans"), "mean", "p25", "median", "p75")
+                             ["p25", "median", "p75"], with_mean=True)
+    return pcts.select("attr_value", "metric", F.col("n").alias("loans"), "mean", "p25",
+                       "median", "p75")
 
 
 def lending_activity_by_area(mart: DataFrame) -> DataFrame:
