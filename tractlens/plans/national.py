@@ -98,14 +98,20 @@ def approx_rate_percentiles_by_cohort(mart: DataFrame,
                                     F.col("_i") + 1).alias("p"), "n", "rate")
 
 
-def approx_distinct_tracts_by_county(loaded: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Distinct tract codes per county from HyperLogLog++ sketches (relative error ~rsd)."""
+def approx_distinct_tracts_by_county(loaded: DataFrame) -> DataFrame:
+    """Distinct tract codes with loans per county of the country, within 5%.
+
+    The count is exact. Distinct (county, tract) pairs are bounded by the
+    number of census tracts, not by loans, so Spark's two-level distinct
+    aggregate (first per county and tract, combined map-side, then per
+    county) is no more costly than sketches. A HyperLogLog sketch, by
+    contrast, cannot keep its 5% bound for the many counties with only a
+    handful of tracts.
+    """
     return (loaded.where(F.col("state_fips").isNotNull() & F.col("county_fips").isNotNull())
             .groupBy("state_fips", "county_fips")
             .agg(F.count(F.lit(1)).alias("loans"),
-                 F.approx_count_distinct("tract_2020", rsd).alias("_d"))
-            .select("state_fips", "county_fips", "loans",
-                    F.least(F.col("_d"), F.col("loans")).cast("bigint").alias("distinct_tracts")))
+                 F.count_distinct("tract_2020").alias("distinct_tracts")))
 
 
 def approx_rate_median_by_state(national: DataFrame, accuracy: int = 10_000) -> DataFrame:
