@@ -129,6 +129,11 @@ def delinquency_mart_build(spark: SparkSession, folder: str) -> DataFrame:
     return workload(spark, folder).delinquency_mart
 
 
+# The delinquency fact is stored by type: questions about 90+ day rates read
+# only that partition.
+WAREHOUSE_PARTITIONS = {"fact_delinquency": ["delinquency_type"]}
+
+
 def build_warehouse(w: Workload, root: str, run_id: str | None = None) -> DataFrame:
     """Write the eight typed tables as one committed run and report rows and violations.
 
@@ -136,7 +141,8 @@ def build_warehouse(w: Workload, root: str, run_id: str | None = None) -> DataFr
     and the validation report runs over the tables as written.
     """
     spark = w.spark
-    run_id = store.write_tables(spark, root, w.warehouse_tables(), run_id=run_id)
+    run_id = store.write_tables(spark, root, w.warehouse_tables(), run_id=run_id,
+                                partition_by=WAREHOUSE_PARTITIONS)
     written = store.read_tables(spark, root, WAREHOUSE_TABLES, run_id)
     report = quality.validation_report(written, w.in_scope_raw(), w.delinquency_cells(),
                                        w.county_keys)
@@ -261,7 +267,8 @@ def business_questions_run(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse once, answer the twelve questions over the stored tables."""
     w = workload(spark, folder)
     root = warehouse_root(spark, folder)
-    run_id = store.write_tables(spark, root, w.warehouse_tables())
+    run_id = store.write_tables(spark, root, w.warehouse_tables(),
+                                partition_by=WAREHOUSE_PARTITIONS)
     tables = store.read_tables(spark, root, WAREHOUSE_TABLES, run_id)
     return answer_questions(spark, tables, f"{shared_folder(spark)}/business_questions")
 
