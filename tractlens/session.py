@@ -39,6 +39,8 @@ def shared_folder(spark: SparkSession) -> str:
     setting is read from the session (or the context's checkpoint folder);
     the library never falls back to a machine-local folder.
     """
+    # The configured folder, not the per-application subfolder Spark creates in
+    # it, so that stored runs and stream checkpoints outlive the application.
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
