@@ -368,10 +368,7 @@ def dashboard_datasets_refresh(spark: SparkSession, folder: str) -> DataFrame:
                                                     "delinquency_mart": w.delinquency_mart})
     m = store.read_tables(spark, marts_root, ["loan_mart", "delinquency_mart"], run_id)
     mart, dmart = m["loan_mart"], m["delinquency_mart"]
-    fit = analysis.rate_ols(analysis_rows(mart))
-    fit = store.read_tables(spark, f"{base}/rate_model",
-                            ["fit"], store.write_tables(spark, f"{base}/rate_model",
-                                                        {"fit": fit}))["fit"]
+    fit = _stored(spark, f"{base}/rate_model", "fit", analysis.rate_ols(analysis_rows(mart)))
     names = reports.default_counties(w.county_lookup)
     datasets = {
         "overview_kpis": reports.overview_kpis(mart),
@@ -394,6 +391,11 @@ def dashboard_datasets_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 # Statistics ---------------------------------------------------------------------
 
+def _stored(spark: SparkSession, root: str, name: str, df: DataFrame) -> DataFrame:
+    """Write one table as a committed run and read it back."""
+    return store.read_tables(spark, root, [name], store.write_tables(spark, root, {name: df}))[name]
+
+
 def analysis_rows(mart: DataFrame) -> DataFrame:
     from tractlens.plans.marts import model_rows
     return model_rows(mart)
@@ -454,10 +456,10 @@ def regression_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
                              store.write_tables(spark, mroot, {
                                  "loan_mart": w.loan_mart,
                                  "delinquency_mart": w.delinquency_mart}))
-    rows = analysis_rows(mart["loan_mart"])
-    sroot = f"{base}/model_rows"
-    rows = store.read_tables(spark, sroot, ["rows"], store.write_tables(spark, sroot, {
-        "rows": analysis.labelled_rows(rows)}))["rows"]
+    # The label median and the split are fixed once, in one stored table that
+    # every learned result reads.
+    rows = _stored(spark, f"{base}/model_rows", "rows",
+                   analysis.labelled_rows(analysis_rows(mart["loan_mart"])))
     fit = analysis.rate_ols(rows)
     model = analysis.HighRateModel.from_labelled(rows)
     results = {

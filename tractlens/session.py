@@ -8,12 +8,17 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime broadcast decisions
-# from measured sizes, partition coalescing, skew splitting), UTC dates, and
-# Arrow for the few grouped pandas steps.
+# from measured sizes, partition coalescing toward a target size, skew
+# splitting), scan splits of a size an executor core handles comfortably,
+# UTC dates, and Arrow for the few grouped pandas steps. On a large cluster,
+# set spark.sql.shuffle.partitions high (adaptive execution coalesces small
+# ones) so that no shuffle partition outgrows executor memory.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
