@@ -131,3 +131,22 @@ def test_metro_cohort_gaps(spark, sf001):
             assert _close(r["rate_gap"], a - b)
         else:
             assert r["rate_gap"] is None
+
+
+def test_delinquency_year_over_year(marts):
+    w, _, _ = marts
+    dm = w.delinquency_mart.toPandas()
+    sub = dm[(dm.delinquency_type == "90_plus") & dm.county_name.notna()]
+    means = sub.groupby([sub.county_name, pd.to_datetime(sub.year_month).dt.year]) \
+        .delinquency_rate.mean()
+    got = {(r["county_name"], r["year"]): r
+           for r in reports.delinquency_year_over_year(w.delinquency_mart).collect()}
+    assert set(got) == set(means.index)
+    for (name, year), m in means.items():
+        r = got[(name, year)]
+        assert _close(r["mean_rate"], m)
+        prev = means.get((name, year - 1))
+        if prev is None or pd.isna(prev) or pd.isna(m):
+            assert r["change"] is None
+        else:
+            assert _close(r["change"], m - prev)

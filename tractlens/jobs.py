@@ -326,6 +326,11 @@ def county_cohort_ttests(spark: SparkSession, folder: str) -> DataFrame:
     return reports.county_cohort_ttests(workload(spark, folder).loan_mart)
 
 
+def delinquency_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean 90+ day rate per county and year with its change from the prior year."""
+    return reports.delinquency_year_over_year(workload(spark, folder).delinquency_mart)
+
+
 def enterprise_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return reports.enterprise_comparison(workload(spark, folder).loan_mart)
 

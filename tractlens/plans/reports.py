@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tractlens.functions.columns import fixed, mean_double, scientific, significance_stars
@@ -129,6 +129,24 @@ def delinquency_heatmap_matrix(delinquency_mart: DataFrame, counties: Sequence[s
     return pivot_mean(rows, ["county_name"], "year", "delinquency_rate", years)
 
 
+def delinquency_year_over_year(delinquency_mart: DataFrame) -> DataFrame:
+    """Mean 90+ day rate per county name and year, with the change from the prior year.
+
+    ``change`` is null for a county's first year, for a year whose previous
+    calendar year is absent, and when either mean is null. The lag runs over
+    one county's yearly means, a handful of rows, after the aggregate.
+    """
+    yearly = (delinquency_mart.where((F.col("delinquency_type") == "90_plus")
+                                     & F.col("county_name").isNotNull())
+              .groupBy("county_name", F.year("year_month").alias("year"))
+              .agg(F.avg("delinquency_rate").alias("mean_rate")))
+    w = Window.partitionBy("county_name").orderBy("year")
+    prev_year, prev_rate = F.lag("year").over(w), F.lag("mean_rate").over(w)
+    return yearly.select(
+        "county_name", "year", "mean_rate",
+        F.when(prev_year == F.col("year") - 1, F.col("mean_rate") - prev_rate).alias("change"))
+
+
 def county_cohort_ttests(mart: DataFrame) -> DataFrame:
     """The four underserved-versus-other t-tests within each named county, in one pass."""
     return pooled_ttests(mart.where(F.col("county_name").isNotNull()),
