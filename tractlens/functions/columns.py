@@ -138,7 +138,3 @@ def fixed(value: Column, digits: int) -> Column:
 def scientific(value: Column, digits: int = 2) -> Column:
     """Scientific notation with a signed two-digit exponent, like ``1.23e-04``."""
     return F.format_string(f"%.{digits}e", value)
-
-
-def month_start(year: int, month: int) -> Column:
-    return F.make_date(F.lit(year), F.lit(month), F.lit(1))

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tractlens.plans import analysis, national, quality, questions, reports
 from tractlens.plans import warehouse as wh
 from tractlens.schemas import EXTRACT_COLUMNS, WAREHOUSE_TABLES
-from tractlens.session import new_run_id, shared_folder
+from tractlens.session import shared_folder
 from tractlens.sources import store
 from tractlens.sources.tables import RawTables
 from tractlens.sources.tables import input_inventory as _inventory

@@ -1,4 +1,4 @@
-"""Surrogate keys and key lookups."""
+"""Surrogate keys of dimension tables."""
 
 from __future__ import annotations
 
@@ -19,22 +19,3 @@ def number_rows(dim: DataFrame, order: Sequence[Column | str], name: str) -> Dat
     """
     w = Window.orderBy(*order)
     return dim.select(F.row_number().over(w).cast("int").alias(name), *dim.columns)
-
-
-def null_safe_join_condition(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    """Conjunction of null-safe equalities: null matches null."""
-    cond = None
-    for c in cols:
-        term = left[c].eqNullSafe(right[c])
-        cond = term if cond is None else cond & term
-    return cond
-
-
-def lookup(df: DataFrame, dim: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Fetch columns of a dimension by key; with ``left`` misses stay null.
-
-    Dimensions are small next to the facts; Spark's size check (static
-    statistics, then adaptive execution's runtime statistics) turns this into
-    a broadcast hash join when the dimension fits, and a shuffle join otherwise.
-    """
-    return df.join(dim, list(on), how)

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tractlens.functions.columns import compose_fips, to_rate
 from tractlens.operators.keys import number_rows

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 RAW_TABLES = [
@@ -80,7 +79,3 @@ def preview_sources(spark: SparkSession, tables: RawTables, n: int = 5) -> dict:
         except Exception as exc:
             out[name] = str(exc).splitlines()[0] if str(exc) else repr(exc)
     return out
-
-
-def trimmed(col: str) -> F.Column:
-    return F.trim(F.col(col))

@@ -175,8 +175,3 @@ class Workload:
     def national_doubles(self) -> DataFrame:
         """National loans with decimal measures as doubles."""
         return marts.as_doubles(self.national)
-
-
-def scope_filter(df: DataFrame, scope: Scope) -> DataFrame:
-    return df.where((F.col("state_fips") == scope.state_fips)
-                    & (F.col("cbsa_metro_code") == scope.cbsa_metro_code))
