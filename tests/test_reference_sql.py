@@ -2,6 +2,7 @@
 
 import decimal
 import math
+import os
 
 import duckdb
 import pytest
@@ -55,6 +56,8 @@ def _rows(frame):
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_equals_reference_sql(spark, data_dir, scale, name, job, sql):
     folder = f"{data_dir}/{scale}"
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
     con = duckdb.connect()
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
