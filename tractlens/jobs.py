@@ -95,9 +95,20 @@ def dim_borrower_build(spark: SparkSession, folder: str) -> DataFrame:
     return workload(spark, folder).dim_borrower
 
 
+def _log_unmatched(w: Workload) -> DataFrame:
+    """Count in-scope loans left without each id, and log the counts."""
+    counts = quality.unmatched_lookups(w.resolved)
+    for r in counts.collect():
+        if r["unmatched"]:
+            log.warning("%d of %d in-scope loans have no %s and are left out of fact_loans",
+                        r["unmatched"], r["total"], r["id_name"])
+    return counts
+
+
 def fact_loans_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Loan fact; loans whose ids cannot be resolved are left out (see unmatched_lookups)."""
+    """Loan fact; loans whose ids cannot be resolved are left out, and counted in the log."""
     w = workload(spark, folder)
+    _log_unmatched(w)
     return w.fact_loans
 
 
@@ -138,10 +149,14 @@ def build_warehouse(w: Workload, root: str, run_id: str | None = None) -> DataFr
     """Write the eight typed tables as one committed run and report rows and violations.
 
     The in-scope loans are already materialized; each table is written once
-    and the validation report runs over the tables as written.
+    and the validation report runs over the tables as written. The counts of
+    loans left without an id are stored in the same run.
     """
     spark = w.spark
-    run_id = store.write_tables(spark, root, w.warehouse_tables(), run_id=run_id,
+    # Loans left out of the fact for want of an id are counted, logged and
+    # stored with the run.
+    tables = {**w.warehouse_tables(), "unmatched_lookups": _log_unmatched(w)}
+    run_id = store.write_tables(spark, root, tables, run_id=run_id,
                                 partition_by=WAREHOUSE_PARTITIONS)
     written = store.read_tables(spark, root, WAREHOUSE_TABLES, run_id)
     report = quality.validation_report(written, w.in_scope_raw(), w.delinquency_cells(),
