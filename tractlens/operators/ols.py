@@ -10,16 +10,22 @@ that sees one row per group. Only moments and coefficients leave the scan.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tractlens.functions.stats import student_t_two_sided_p
 
+# The grouped solve runs in Python workers; shipping this module's functions
+# by value lets it run where the library is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 # Nullable pandas types, so missing values reach Spark as nulls.
 _PANDAS_TYPES = {T.IntegerType: "Int32", T.LongType: "Int64", T.DoubleType: "Float64",
                  T.StringType: "object"}
