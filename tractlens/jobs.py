@@ -95,9 +95,9 @@ def dim_borrower_build(spark: SparkSession, folder: str) -> DataFrame:
     return workload(spark, folder).dim_borrower
 
 
-def _log_unmatched(w: Workload) -> DataFrame:
-    """Count in-scope loans left without each id, and log the counts."""
-    counts = quality.unmatched_lookups(w.resolved)
+def _log_unmatched(w: Workload, counts: DataFrame | None = None) -> DataFrame:
+    """Count in-scope loans left without each id (unless given), and log the counts."""
+    counts = quality.unmatched_lookups(w.resolved) if counts is None else counts
     for r in counts.collect():
         if r["unmatched"]:
             log.warning("%d of %d in-scope loans have no %s and are left out of fact_loans",
@@ -155,9 +155,11 @@ def build_warehouse(w: Workload, root: str, run_id: str | None = None) -> DataFr
     spark = w.spark
     # Loans left out of the fact for want of an id are counted, logged and
     # stored with the run.
-    tables = {**w.warehouse_tables(), "unmatched_lookups": _log_unmatched(w)}
+    tables = {**w.warehouse_tables(), "unmatched_lookups": quality.unmatched_lookups(w.resolved)}
     run_id = store.write_tables(spark, root, tables, run_id=run_id,
                                 partition_by=WAREHOUSE_PARTITIONS)
+    _log_unmatched(w, store.read_tables(spark, root, ["unmatched_lookups"], run_id)
+                   ["unmatched_lookups"])
     written = store.read_tables(spark, root, WAREHOUSE_TABLES, run_id)
     report = quality.validation_report(written, w.in_scope_raw(), w.delinquency_cells(),
                                        w.county_keys)
