@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType,
-            T.DoubleType, T.DecimalType)
+def normalized_columns(df: DataFrame) -> dict[str, str]:
+    """Map each trimmed, lower-cased column name to the name as delivered."""
+    out: dict[str, str] = {}
+    for name in df.columns:
+        out.setdefault(name.strip().lower(), name)
+    return out
 
 
 def conform(col: Column, source: T.DataType, target: T.DataType) -> Column:
@@ -23,21 +27,17 @@ def conform(col: Column, source: T.DataType, target: T.DataType) -> Column:
     """
     if isinstance(target, T.StringType):
         return col.cast(T.StringType())
-    if isinstance(source, T.StringType):
-        value = F.trim(col).try_cast(T.DoubleType())
-    elif isinstance(source, (T.FloatType, T.DoubleType)):
+    exact = isinstance(target, (T.IntegralType, T.DecimalType))
+    if isinstance(source, (T.IntegralType, T.DecimalType, T.BooleanType)):
         value = col
-    elif isinstance(source, _NUMERIC) or isinstance(source, T.BooleanType):
-        value = col
-    else:
-        value = col.cast(T.StringType()).try_cast(T.DoubleType())
-    if isinstance(source, (T.StringType, T.FloatType, T.DoubleType)) or not isinstance(
-        source, _NUMERIC + (T.BooleanType,)
-    ):
-        value = F.when(~F.isnan(value), value)
-    if isinstance(target, (T.IntegerType, T.LongType, T.ShortType, T.ByteType)) and not isinstance(
-        source, (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.BooleanType)
-    ):
+    elif isinstance(source, (T.FloatType, T.DoubleType)):
+        value = F.when(~F.isnan(col), col)
+    else:  # text keeps all its digits on the way to an exact type
+        value = F.trim(col.cast(T.StringType())).try_cast(
+            T.DecimalType(38, 18) if exact else T.DoubleType())
+        value = value if exact else F.when(~F.isnan(value), value)
+    if isinstance(target, T.IntegralType) and not isinstance(source, (T.IntegralType,
+                                                                      T.BooleanType)):
         value = value.try_cast(T.DecimalType(38, 0))
     return value.try_cast(target)
 
@@ -136,5 +136,11 @@ def fixed(value: Column, digits: int) -> Column:
 
 
 def scientific(value: Column, digits: int = 2) -> Column:
-    """Scientific notation with a signed two-digit exponent, like ``1.23e-04``."""
-    return F.format_string(f"%.{digits}e", value)
+    """Scientific notation with a signed two-digit exponent, like ``1.23e-04``; null for null."""
+    return F.when(value.isNotNull(), F.format_string(f"%.{digits}e", value))
+
+
+def thousands(value: Column, digits: int = 0, unit: str = "") -> Column:
+    """Text with thousands separators after an optional currency sign; null for null."""
+    sign = F.when(value < 0, "-").otherwise("")
+    return F.concat(sign, F.lit(unit), F.format_number(F.abs(value), digits))

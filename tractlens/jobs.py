@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tractlens.plans import analysis, national, quality, questions, reports
 from tractlens.plans import warehouse as wh
 from tractlens.schemas import EXTRACT_COLUMNS, WAREHOUSE_TABLES
-from tractlens.session import shared_folder
+from tractlens.session import materialize, shared_folder
 from tractlens.sources import store
 from tractlens.sources.tables import RawTables
 from tractlens.sources.tables import input_inventory as _inventory
@@ -54,7 +54,8 @@ def loan_scope_extract(spark: SparkSession, folder: str, scope: Scope = Scope())
     root = f"{shared_folder(spark)}/loan_scope_extract"
     run_id = store.write_tables(spark, root, {"loans": w.extract},
                                 partition_by={"loans": ["enterprise"]})
-    return spark.read.parquet(store.run_path(root, run_id, "loans")).select(*EXTRACT_COLUMNS)
+    return store.read_tables(spark, root, ["loans"], run_id, like={"loans": w.extract})[
+        "loans"].select(*EXTRACT_COLUMNS)
 
 
 def scope_row_counts(spark: SparkSession, folder: str, scope: Scope = Scope()) -> DataFrame:
@@ -160,7 +161,7 @@ def build_warehouse(w: Workload, root: str, run_id: str | None = None) -> DataFr
                                 partition_by=WAREHOUSE_PARTITIONS)
     _log_unmatched(w, store.read_tables(spark, root, ["unmatched_lookups"], run_id)
                    ["unmatched_lookups"])
-    written = store.read_tables(spark, root, WAREHOUSE_TABLES, run_id)
+    written = store.read_tables(spark, root, WAREHOUSE_TABLES, run_id, like=tables)
     report = quality.validation_report(written, w.in_scope_raw(), w.delinquency_cells(),
                                        w.county_keys)
     counts = {n: df.count() for n, df in written.items()}
@@ -184,12 +185,17 @@ def warehouse_build(spark: SparkSession, folder: str, scope: Scope = Scope()) ->
 def warehouse_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every key, foreign-key, not-null and type violation of the built warehouse."""
     w = workload(spark, folder)
-    return quality.validation_report(w.warehouse_tables(), w.in_scope_raw(),
+    return quality.validation_report(stored_facts(w), w.in_scope_raw(),
                                      w.delinquency_cells(), w.county_keys)
 
 
 # Checks ---------------------------------------------------------------------------
 
+def stored_facts(w: Workload) -> dict[str, DataFrame]:
+    """The warehouse tables with the loan fact stored, for checks that read it many times."""
+    return {**w.warehouse_tables(), "fact_loans": materialize(w.fact_loans)}
+
+
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
     w = workload(spark, folder)
     return quality.null_profile({"loan_file_load": w.loaded, "fact_loans": w.fact_loans,
@@ -202,11 +208,11 @@ def unmatched_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_uniqueness_violations(spark: SparkSession, folder: str) -> DataFrame:
     w = workload(spark, folder)
-    return quality.key_uniqueness_violations(w.loaded, w.warehouse_tables())
+    return quality.key_uniqueness_violations(w.loaded, stored_facts(w))
 
 
 def foreign_key_violations(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.foreign_key_violations(workload(spark, folder).warehouse_tables())
+    return quality.foreign_key_violations(stored_facts(workload(spark, folder)))
 
 
 def not_null_violations(spark: SparkSession, folder: str) -> DataFrame:
@@ -227,7 +233,7 @@ def duplicate_loan_records(spark: SparkSession, folder: str, scope: Scope = Scop
     """
     w = workload(spark, folder, scope)
     files = list(w.raw_loan_files().values())
-    report = quality.duplicate_records(files, scope.state_fips, scope.cbsa_metro_code)
+    report = materialize(quality.duplicate_records(files, scope.state_fips, scope.cbsa_metro_code))
     keys = report.select("enterprise", "record_num_sf_ctf")
     copies = []
     for df in files:
@@ -283,10 +289,11 @@ def answer_questions(spark: SparkSession, warehouse: dict, root: str) -> DataFra
 def business_questions_run(spark: SparkSession, folder: str) -> DataFrame:
     """Build the warehouse once, answer the twelve questions over the stored tables."""
     w = workload(spark, folder)
-    root = warehouse_root(spark, folder)
-    run_id = store.write_tables(spark, root, w.warehouse_tables(),
-                                partition_by=WAREHOUSE_PARTITIONS)
-    tables = store.read_tables(spark, root, WAREHOUSE_TABLES, run_id)
+    # Not the store of the validated warehouse, whose readers take the newest run.
+    root = f"{shared_folder(spark)}/question_tables"
+    built = w.warehouse_tables()
+    run_id = store.write_tables(spark, root, built, partition_by=WAREHOUSE_PARTITIONS)
+    tables = store.read_tables(spark, root, WAREHOUSE_TABLES, run_id, like=built)
     return answer_questions(spark, tables, f"{shared_folder(spark)}/business_questions")
 
 

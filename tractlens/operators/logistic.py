@@ -42,7 +42,8 @@ def newton_refine(rows: DataFrame, label: str, features: Sequence[str], beta: li
     penalised log-loss (k + k(k+1)/2 sums) at the current coefficients; the
     k-by-k Newton system is then solved on the driver. From the L-BFGS
     solution a few steps reach the exact minimiser to machine precision;
-    steps stop once the update is below 1e-13 of the coefficients.
+    steps stop once the update is below 1e-13 of the coefficients. Raises if
+    the steps run out while the solution still moves.
     """
     import numpy as np
 
@@ -67,11 +68,13 @@ def newton_refine(rows: DataFrame, label: str, features: Sequence[str], beta: li
         g += pen * b
         h += np.diag(pen)
         step = np.linalg.solve(h, g)
-        if not np.all(np.isfinite(step)):
-            break
         beta = list(b - step)
-        if np.max(np.abs(step) / np.maximum(np.abs(beta), 1e-12)) < 1e-13:
-            break
+        change = np.max(np.abs(step) / np.maximum(np.abs(beta), 1e-12))
+        if change < 1e-13:
+            return [float(x) for x in beta]
+    # Rounding in the sums of many rows may keep the last steps above the target.
+    if not change < 1e-9:
+        raise RuntimeError(f"no solution after {steps} Newton steps; last change {change:.1e}")
     return [float(x) for x in beta]
 
 

@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractlens.functions.columns import compose_fips, overflows, to_rate
-from tractlens.schemas import (FOREIGN_KEYS, LOAN_TYPES, NAME_LIMITS, NATURAL_KEYS,
+from tractlens.functions.columns import compose_fips, conform, overflows, to_rate
+from tractlens.schemas import (FOREIGN_KEYS, LOAN_COLUMNS, LOAN_TYPES, NAME_LIMITS, NATURAL_KEYS,
                                PRIMARY_KEYS, REQUIRED_COLUMNS, TRACT_ATTRS)
 from tractlens.sources.delinquency import rated_month_count, with_fips
 from tractlens.sources.loans import normalized_columns
@@ -82,13 +82,15 @@ def orphan_ids(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     parents = _union([warehouse[parent].select(F.lit(parent).alias("_parent"),
                                                F.col(pcol).cast("bigint").alias("id_value"))
                       for parent, pcol in sorted({(p, c) for _, _, p, c in FOREIGN_KEYS})])
-    return refs.join(parents, ["_parent", "id_value"], "left_anti")
+    # Most rows share few ids: count them first, so that a frequent id is one row.
+    counted = (refs.groupBy("child_table", "column_name", "_parent", "id_value")
+               .agg(F.count(F.lit(1)).alias("orphan_rows")))
+    return counted.join(parents, ["_parent", "id_value"], "left_anti")
 
 
 def foreign_key_violations(warehouse: Mapping[str, DataFrame]) -> DataFrame:
     """Non-null foreign ids without a parent row, with the number of child rows."""
-    return (orphan_ids(warehouse).groupBy("child_table", "column_name", "id_value")
-            .agg(F.count(F.lit(1)).alias("orphan_rows")))
+    return orphan_ids(warehouse).select("child_table", "column_name", "id_value", "orphan_rows")
 
 
 def null_required(warehouse: Mapping[str, DataFrame]) -> DataFrame:
@@ -118,13 +120,11 @@ def loan_overflows(raw: DataFrame, table: str) -> DataFrame:
     names = normalized_columns(raw)
     fields = {f.name: f.dataType for f in raw.schema.fields}
     rec = F.col(f"`{names['record_num_sf_ctf']}`").cast("string")
-    frames = []
-    for col in DECIMAL_LOAN_COLUMNS:
-        src = names[col]
-        frames.append(raw.where(overflows(F.col(f"`{src}`"), fields[src], LOAN_TYPES[col]))
-                      .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                              rec.alias("record"), F.lit("overflow").alias("reason")))
-    return _union(frames)
+    found = F.array_compact(F.array(*[
+        F.when(overflows(F.col(f"`{names[c]}`"), fields[names[c]], LOAN_TYPES[c]), F.lit(c))
+        for c in DECIMAL_LOAN_COLUMNS]))
+    return raw.select(F.lit(table).alias("table_name"), F.explode(found).alias("column_name"),
+                      rec.alias("record"), F.lit("overflow").alias("reason"))
 
 
 def name_too_long(df: DataFrame, table: str, col: str, record: str) -> DataFrame:
@@ -147,10 +147,10 @@ def duplicate_records(raw_files: Sequence[DataFrame], state_fips: int,
                       cbsa_metro_code: int) -> DataFrame:
     """Records delivered more than once, with their copies' agreement and scope.
 
-    Rows are first counted per (record, whole row), which merges identical
-    copies map-side; a second aggregate per record then tells how many
-    distinct versions it has. A record delivered very many times therefore
-    never travels as many rows. Null equals null and NaN equals NaN.
+    Records are first counted by their key alone. Only the rows of repeated
+    ones are then compared whole: counted per (record, whole row), which merges
+    identical copies map-side, and per record. A record delivered very many
+    times never travels as many rows. Null equals null and NaN equals NaN.
     """
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), raw_files)
     cols = rows.columns
@@ -158,6 +158,11 @@ def duplicate_records(raw_files: Sequence[DataFrame], state_fips: int,
     ent, rec = names["enterprise"], names["record_num_sf_ctf"]
     scoped = ((F.col(f"`{names['state_fips']}`") == state_fips)
               & (F.col(f"`{names['cbsa_metro_code']}`") == cbsa_metro_code))
+    key = [F.col(f"`{ent}`").cast("int"), F.col(f"`{rec}`").cast("bigint")]
+    repeated = (rows.groupBy(key[0].alias("_ent"), key[1].alias("_rec"))
+                .agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"))
+    rows = rows.join(repeated, key[0].eqNullSafe(F.col("_ent"))
+                     & key[1].eqNullSafe(F.col("_rec")), "left_semi")
     versions = (rows.groupBy(*[F.col(f"`{c}`") for c in cols])
                 .agg(F.count(F.lit(1)).alias("_copies"),
                      F.bool_and(F.coalesce(scoped, F.lit(False))).alias("_scoped")))
@@ -270,7 +275,11 @@ def validation_report(warehouse: Mapping[str, DataFrame], in_scope_raw: DataFram
                                    F.col("loan_id").cast("string").alias("key_value")))
     # Tract attributes of the dimension left null by an overflowing loaded value.
     attrs = ["tract_minority_pct", "tract_income_med", "tract_income_ratio"]
-    bad_tracts = raw.select("state_fips", "county_fips", "tract_2020",
+    # Only loans with the attribute set that the dimension kept can tell.
+    fields, types = {f.name: f.dataType for f in raw.schema.fields}, dict(LOAN_COLUMNS)
+    same_set = F.xxhash64(*[F.coalesce(conform(F.col(a), fields[a], types[a]).cast("string"),
+                                       F.lit("null")) for a in TRACT_ATTRS])
+    bad_tracts = raw.select("state_fips", "county_fips", "tract_2020", same_set.alias("set"),
                             F.explode(_overflowing(raw, attrs)).alias("column_name"))
     tracts = warehouse["dim_tract"].join(
         county_keys.select("county_id", "state_fips", "county_fips"), "county_id")
@@ -278,13 +287,15 @@ def validation_report(warehouse: Mapping[str, DataFrame], in_scope_raw: DataFram
         "tract_id", F.col("state_fips").cast("double").alias("state_fips"),
         F.col("county_fips").cast("double").alias("county_fips"),
         F.col("tract_2020").cast("double").alias("tract_2020"),
+        F.xxhash64(*[F.coalesce(F.col(a).cast(types[a]).cast("string"), F.lit("null"))
+                     for a in TRACT_ATTRS]).alias("set"),
         F.explode(F.filter(F.array(*[F.when(F.col(a).isNull(), F.lit(a)) for a in attrs]),
                            lambda x: x.isNotNull())).alias("column_name"))
     hit = null_attrs.join(
         bad_tracts.select(*[F.col(c).cast("double").alias(c)
                             for c in ("state_fips", "county_fips", "tract_2020")],
-                          "column_name"),
-        ["state_fips", "county_fips", "tract_2020", "column_name"], "left_semi")
+                          "set", "column_name"),
+        ["state_fips", "county_fips", "tract_2020", "set", "column_name"], "left_semi")
     frames.append(hit.select(F.lit("dim_tract").alias("table_name"),
                              F.lit("overflow").alias("check"), "column_name",
                              F.col("tract_id").cast("string").alias("key_value")))

@@ -47,8 +47,8 @@ def dim_cbsa(loans: DataFrame, metro_lookup: DataFrame) -> DataFrame:
 
 def dim_enterprise(spark: SparkSession) -> DataFrame:
     """The two loan purchasers: id 1 is code 1 (FNMA), id 2 is code 2 (FHLMC)."""
-    return spark.createDataFrame([(1, 1), (2, 2)],
-                                 "enterprise_id int, enterprise_code int")
+    # Spark knows the size of literal rows, and so joins them without a shuffle.
+    return spark.sql("SELECT * FROM VALUES (1, 1), (2, 2) AS t(enterprise_id, enterprise_code)")
 
 
 def county_keys(loans: DataFrame, states: DataFrame, county_lookup: DataFrame) -> DataFrame:

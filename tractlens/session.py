@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 # Settings the jobs rely on: adaptive execution (runtime broadcast decisions
 # from measured sizes, partition coalescing toward a target size, skew
 # splitting), scan splits of a size an executor core handles comfortably,
+# streaming state on disk rather than in executor memory,
 # UTC dates, and Arrow for the few grouped pandas steps. On a large cluster,
 # set spark.sql.shuffle.partitions high (adaptive execution coalesces small
 # ones) so that no shuffle partition outgrows executor memory.
@@ -21,6 +22,8 @@ RECOMMENDED_CONF = {
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -60,18 +63,13 @@ def new_run_id() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def checkpoint_available(spark: SparkSession) -> bool:
-    return bool(spark.sparkContext.getCheckpointDir())
-
-
 def materialize(df):
-    """Cut the lineage of a table that many later steps read.
+    """Store a table that many later steps read, and read it back.
 
-    The rows are written once to the cluster's checkpoint folder and every
-    later use reads them back, instead of re-scanning and re-shuffling the
-    raw inputs. When no checkpoint folder is configured the plan stays lazy:
-    correct, only recomputed per use.
+    The rows are written once to the shared folder instead of being computed
+    again for each use. Spark knows the size of the stored files, so it
+    broadcasts small tables and leaves the large ones they meet in place.
     """
-    if checkpoint_available(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df
+    path = f"{shared_folder(df.sparkSession)}/tables/{new_run_id()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

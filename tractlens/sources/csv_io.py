@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tractlens.functions.columns import conform
-from tractlens.sources.loans import normalized_columns
+from tractlens.functions.columns import conform, normalized_columns
 
 
 def scan_csv(spark: SparkSession, paths: Sequence[str] | str,
@@ -47,6 +46,18 @@ def sink_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("header", True).csv(path)
 
 
+def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
+    """One raw input delivered as CSV, with the column names of its Parquet form.
+
+    Area codes are read as integers, so that lookups join; loan files and
+    series convert their other columns themselves.
+    """
+    table = wide_series_from_csv(spark, path)
+    codes = ("county_geoid", "state_fips", "county_fips", "cbsa_metro_code")
+    return table.withColumns({c: conform(F.col(c), T.StringType(), T.IntegerType())
+                              for c in codes if c in table.columns})
+
+
 def wide_series_from_csv(spark: SparkSession, path: str) -> DataFrame:
     """A wide delinquency CSV with its headers mapped to the Parquet names.
 

@@ -5,16 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractlens.functions.columns import conform
+from tractlens.functions.columns import conform, normalized_columns
 from tractlens.schemas import LOAN_COLUMNS
-
-
-def normalized_columns(df: DataFrame) -> dict[str, str]:
-    """Map each trimmed, lower-cased column name to the name as delivered."""
-    out: dict[str, str] = {}
-    for name in df.columns:
-        out.setdefault(name.strip().lower(), name)
-    return out
+from tractlens.sources.tables import read_table
 
 
 def type_loans(raw: DataFrame) -> DataFrame:
@@ -41,7 +34,7 @@ def load_loans(spark: SparkSession, paths: list[str]) -> DataFrame:
 
     One output row per input row; repeated deliveries are kept here.
     """
-    frames = [type_loans(spark.read.parquet(p)) for p in paths]
+    frames = [type_loans(read_table(spark, p)) for p in paths]
     out = frames[0]
     for df in frames[1:]:
         out = out.unionByName(df)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,16 +47,24 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     try:
         commits = spark.read.schema("run_id string, tables string").json(
             f"{root.rstrip('/')}/commits/*")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = commits.agg(F.max("run_id").alias("run_id")).first()
     return row["run_id"] if row else None
 
 
 def read_tables(spark: SparkSession, root: str, names: list[str],
-                run_id: str | None = None) -> dict[str, DataFrame]:
-    """Tables of the given (default: newest committed) run."""
+                run_id: str | None = None,
+                like: Mapping[str, DataFrame] | None = None) -> dict[str, DataFrame]:
+    """Tables of the given (default: newest committed) run.
+
+    ``like`` gives the tables' schemas. An empty table stored by partition has
+    no file to read its schema from.
+    """
     run_id = run_id or latest_run(spark, root)
     if run_id is None:
         raise FileNotFoundError(f"no committed tables under {root}")
-    return {n: spark.read.parquet(run_path(root, run_id, n)) for n in names}
+    readers = {n: spark.read.schema(like[n].schema) if like else spark.read for n in names}
+    return {n: reader.parquet(run_path(root, run_id, n)) for n, reader in readers.items()}

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tractlens.sources.csv_io import read_csv_table
+
 RAW_TABLES = [
     "ent1_loans", "ent2_loans", "delinq_30_89_wide", "delinq_90_plus_wide",
     "county_lookup", "metro_lookup",
@@ -42,8 +44,8 @@ class RawTables:
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read one Parquet input."""
-    return spark.read.parquet(path)
+    """Read one input: headered CSV if the path ends in ``.csv``, else Parquet."""
+    return read_csv_table(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
 
 
 def input_inventory(spark: SparkSession, tables: RawTables) -> DataFrame:

@@ -24,7 +24,7 @@ from tractlens.session import new_run_id
 
 # Version of the streaming logic; a change of output rules starts new state
 # instead of resuming from checkpoints written under the old rules.
-LOGIC_VERSION = 2
+LOGIC_VERSION = 3
 
 
 def stream_root(base: str, job: str, inputs: Sequence[str]) -> str:
@@ -37,15 +37,17 @@ def stream_root(base: str, job: str, inputs: Sequence[str]) -> str:
     return f"{base.rstrip('/')}/streams/{job}/{digest}"
 
 
-def file_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A Parquet file stream with the schema of the files already present.
 
     A table stored as a folder is watched as a whole; a table stored as one
-    file is watched through its folder, restricted to that file name.
+    file is watched through its folder, restricted to that file name. A batch
+    takes every file that has arrived unless ``files_per_batch`` limits it.
     """
     static = spark.read.parquet(path)
-    reader = (spark.readStream.schema(static.schema)
-              .option("maxFilesPerTrigger", files_per_batch))
+    reader = spark.readStream.schema(static.schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     files = static.inputFiles()
     clean = path.rstrip("/")
     if len(files) == 1 and files[0].rstrip("/").endswith(clean.split("://")[-1]):

@@ -9,6 +9,7 @@ input once per job and reuses shuffles where plans coincide.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractlens.plans import marts, warehouse
-from tractlens.schemas import EXTRACT_COLUMNS
+from tractlens.schemas import EXTRACT_COLUMNS, WAREHOUSE_TABLES
 from tractlens.session import materialize
 from tractlens.sources import loans as loan_source
 from tractlens.sources.tables import RawTables, read_table
@@ -30,6 +31,24 @@ class Scope:
     cbsa_metro_code: int = 16980
 
 
+class WarehouseTables(Mapping):
+    """The warehouse tables by name; each is built when it is first asked for."""
+
+    def __init__(self, workload: Workload):
+        self._workload = workload
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in WAREHOUSE_TABLES:
+            raise KeyError(name)
+        return getattr(self._workload, name)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(WAREHOUSE_TABLES)
+
+    def __len__(self) -> int:
+        return len(WAREHOUSE_TABLES)
+
+
 class Workload:
     def __init__(self, spark: SparkSession, tables: RawTables, scope: Scope = Scope()):
         self.spark = spark
@@ -68,6 +87,17 @@ class Workload:
         # once so the national files are scanned a single time per job.
         return materialize(loan_source.one_per_record(scoped))
 
+    @cached_property
+    def area_codes(self) -> DataFrame:
+        """Distinct state, county and metro codes of the in-scope loans.
+
+        Repeated deliveries add no code, so this reads three columns and
+        needs no dedupe.
+        """
+        scoped = loan_source.in_scope(self.loaded, self.scope.state_fips,
+                                      self.scope.cbsa_metro_code)
+        return materialize(scoped.select("state_fips", "county_fips", "cbsa_metro_code").distinct())
+
     @cached_property
     def extract(self) -> DataFrame:
         return self.in_scope.select(*EXTRACT_COLUMNS)
@@ -78,11 +108,11 @@ class Workload:
     # numbering window run a single time per job.
     @cached_property
     def dim_state(self) -> DataFrame:
-        return materialize(warehouse.dim_state(self.in_scope, self.county_lookup))
+        return materialize(warehouse.dim_state(self.area_codes, self.county_lookup))
 
     @cached_property
     def dim_cbsa(self) -> DataFrame:
-        return materialize(warehouse.dim_cbsa(self.in_scope, self.metro_lookup))
+        return materialize(warehouse.dim_cbsa(self.area_codes, self.metro_lookup))
 
     @cached_property
     def dim_enterprise(self) -> DataFrame:
@@ -90,7 +120,7 @@ class Workload:
 
     @cached_property
     def county_keys(self) -> DataFrame:
-        return materialize(warehouse.county_keys(self.in_scope, self.dim_state,
+        return materialize(warehouse.county_keys(self.area_codes, self.dim_state,
                                                  self.county_lookup))
 
     @cached_property
@@ -152,13 +182,8 @@ class Workload:
             out = out.unionByName(df, allowMissingColumns=True)
         return out
 
-    def warehouse_tables(self) -> dict[str, DataFrame]:
-        return {
-            "dim_state": self.dim_state, "dim_cbsa": self.dim_cbsa,
-            "dim_enterprise": self.dim_enterprise, "dim_county": self.dim_county,
-            "dim_tract": self.dim_tract, "dim_borrower": self.dim_borrower,
-            "fact_loans": self.fact_loans, "fact_delinquency": self.fact_delinquency,
-        }
+    def warehouse_tables(self) -> Mapping[str, DataFrame]:
+        return WarehouseTables(self)
 
     # Marts --------------------------------------------------------------------------
     @cached_property
