@@ -345,6 +345,13 @@ def delinquency_heatmap(spark: SparkSession, folder: str, counties: list[str] |
     return reports.delinquency_heatmap(w.delinquency_mart, names)
 
 
+def delinquency_heatmap_matrix(spark: SparkSession, folder: str,
+                               counties: list[str] | None = None) -> DataFrame:
+    """Mean 90+ day delinquency, one row per county and one column per year of the series."""
+    return reports.delinquency_heatmap_matrix(workload(spark, folder).delinquency_mart, counties,
+                                              range(2008, 2026))
+
+
 def county_cohort_ttests(spark: SparkSession, folder: str) -> DataFrame:
     """Underserved-versus-other t-tests on rate, LTV, DTI and income within each county."""
     return reports.county_cohort_ttests(workload(spark, folder).loan_mart)

@@ -13,11 +13,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractlens.functions.columns import compose_fips, conform, overflows, to_rate
+from tractlens.functions.columns import (compose_fips, conform, normalized_columns, overflows,
+                                         to_rate)
 from tractlens.schemas import (FOREIGN_KEYS, LOAN_COLUMNS, LOAN_TYPES, NAME_LIMITS, NATURAL_KEYS,
                                PRIMARY_KEYS, REQUIRED_COLUMNS, TRACT_ATTRS)
 from tractlens.sources.delinquency import rated_month_count, with_fips
-from tractlens.sources.loans import normalized_columns
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:

@@ -120,11 +120,16 @@ def delinquency_heatmap(delinquency_mart: DataFrame, counties: Sequence[str]) ->
             .agg(F.avg("delinquency_rate").alias("mean_rate")))
 
 
-def delinquency_heatmap_matrix(delinquency_mart: DataFrame, counties: Sequence[str],
+def delinquency_heatmap_matrix(delinquency_mart: DataFrame, counties: Sequence[str] | None,
                                years: Sequence[int]) -> DataFrame:
-    """The heatmap as a county-by-year matrix of mean 90+ day rates."""
-    rows = (delinquency_mart.where((F.col("delinquency_type") == "90_plus")
-                                   & F.col("county_name").isin(list(counties)))
+    """The heatmap as a county-by-year matrix of mean 90+ day rates.
+
+    Without a list of names all named counties with a rate are shown.
+    """
+    chosen = F.lit(True) if counties is None else F.col("county_name").isin(list(counties))
+    rows = (delinquency_mart.where((F.col("delinquency_type") == "90_plus") & chosen
+                                   & F.col("county_name").isNotNull()
+                                   & F.col("delinquency_rate").isNotNull())
             .withColumn("year", F.year("year_month")))
     return pivot_mean(rows, ["county_name"], "year", "delinquency_rate", years)
 
