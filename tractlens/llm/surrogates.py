@@ -10,8 +10,6 @@ the next candidate is drawn, until all differ.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
