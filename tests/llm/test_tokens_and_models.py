@@ -16,7 +16,7 @@ from tractlens.llm.packing import hilbert_keys, join_pieces, pack_documents, wor
 from tractlens.llm.quality_classifier import document_scores, score_quality, train_quality_model
 from tractlens.llm.token_files import (byte_vocabulary, pack_numbers, read_token_files,
                                        unpack_numbers, write_token_files)
-from tractlens.llm.tokens import TextEncoder
+from tractlens.llm.tokens import TextEncoder, id_type
 from tractlens.llm.url_filter import RuleAutomaton, UrlRule, judge_urls
 
 TEXTS = ["", "  a  b ", "\n\nx \n y", "café  ñ", "<|endoftext|> a b", "é ́a b", "'s it's 12 3 '",
@@ -30,7 +30,7 @@ def test_ids_equal_the_tokenizers_own(spark, sf001, vocabulary):
                      spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect()]
     encoder, own = TextEncoder(vocabulary()), Tokenizer.from_file(vocabulary().path)
     for text in texts:
-        ids = np.frombuffer(encoder.encode(text), np.uint32).tolist()
+        ids = np.frombuffer(encoder.encode(text), id_type(vocabulary())).tolist()
         assert ids == own.encode(text, add_special_tokens=False).ids, text
 
 

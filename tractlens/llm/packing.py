@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractlens.llm.common import stored
-from tractlens.llm.tokens import TextEncoder, Vocabulary
+from tractlens.llm.tokens import TextEncoder, Vocabulary, id_type
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -66,8 +66,9 @@ def hilbert_keys(points: np.ndarray, bits: int = AXIS_BITS) -> np.ndarray:
 
 def encode_documents(docs: DataFrame, doc_id: str, text: str, vocabulary: Vocabulary,
                      end_id: int) -> DataFrame:
-    """``doc_id``, ``ids`` (unsigned 32-bit, with the end id) and the projected ``place``."""
-    end = np.array([end_id], np.uint32).tobytes()
+    """``doc_id``, ``ids`` (of ``id_type``, with the end id) and the projected ``place``."""
+    kind = id_type(vocabulary)
+    end = np.array([end_id], kind).tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder.of(vocabulary)
@@ -78,7 +79,8 @@ def encode_documents(docs: DataFrame, doc_id: str, text: str, vocabulary: Vocabu
                 ids = [encoder.encode(t or "") + end for t in part.column(1).to_pylist()]
                 places = []
                 for raw in ids:
-                    slots = np.frombuffer(raw, np.uint32) * np.uint32(2654435761) >> np.uint32(22)
+                    slots = (np.frombuffer(raw, kind).astype(np.uint32) * np.uint32(2654435761)
+                             >> np.uint32(22))
                     vector = np.log1p(np.bincount(slots, minlength=VECTOR_SIZE))
                     places.append(vector @ axes / np.linalg.norm(vector))
                 yield pa.RecordBatch.from_arrays(
@@ -133,6 +135,7 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_i
     and empty texts are an end id alone. Repeated rows are packed each.
     """
     tokens = encode_documents(docs, doc_id, text, vocabulary, end_id)
+    kind = id_type(vocabulary)
     axes = [F.element_at("place", i + 1) for i in range(AXES)]
     stats = tokens.agg(*(f(a).alias(f"{f.__name__}{i}") for i, a in enumerate(axes)
                          for f in (F.avg, F.stddev_pop))).first()
@@ -146,8 +149,8 @@ def pack_documents(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_i
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = ["doc_id", "start", "ids", "doc_tokens", "sequence_id", "offset"]
         kinds = [pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
-        stream = (row for batch in batches
-                  for row in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
+        stream = ((doc_id, np.frombuffer(ids, kind).astype("<u4").tobytes()) for batch in batches
+                  for doc_id, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
         rows = []
         for piece in cut_sequences(stream, sequence_tokens, TaskContext.get().partitionId() << 40):
             rows.append(piece)

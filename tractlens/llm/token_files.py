@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractlens.llm.common import small_or_not, stored
-from tractlens.llm.tokens import TextEncoder, Vocabulary
+from tractlens.llm.tokens import TextEncoder, Vocabulary, id_type
 from tractlens.session import new_run_id, shared_folder
 
 END_ID = 2
@@ -61,7 +61,8 @@ def unpack_numbers(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 def encode_corpus(docs: DataFrame, vocabulary: Vocabulary, doc_id: str, text: str,
                   end_id: int) -> DataFrame:
-    end = np.array([end_id], np.uint32).tobytes()
+    """``doc_id`` and ``ids`` (of ``id_type``, with the end id)."""
+    end = np.array([end_id], id_type(vocabulary)).tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder.of(vocabulary)
@@ -76,13 +77,13 @@ def encode_corpus(docs: DataFrame, vocabulary: Vocabulary, doc_id: str, text: st
     return stored(rows.mapInArrow(encoded, "doc_id long, ids binary"), "corpus-tokens")
 
 
-def rank_ids(tokens: DataFrame) -> np.ndarray:
+def rank_ids(tokens: DataFrame, kind: str) -> np.ndarray:
     """All ids that occur, the most frequent first; as many as the vocabulary at most."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
             for ids in batch.column(0).to_pylist():
-                new = np.bincount(np.frombuffer(ids, np.uint32), minlength=len(total))
+                new = np.bincount(np.frombuffer(ids, kind), minlength=len(total))
                 new[:len(total)] += total
                 total = new
         seen = np.flatnonzero(total)
@@ -103,7 +104,9 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: Vocabulary, doc_id
     empty texts are an end id alone.
     """
     tokens = encode_corpus(docs, vocabulary, doc_id, text, end_id)
-    ranked = rank_ids(tokens)
+    kind = id_type(vocabulary)
+    width = np.dtype(kind).itemsize
+    ranked = rank_ids(tokens, kind)
     rank_of = np.zeros(int(ranked.max(initial=0)) + 1, np.uint32)
     rank_of[ranked] = np.arange(len(ranked), dtype=np.uint32)
 
@@ -111,12 +114,12 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: Vocabulary, doc_id
         part, before, names, texts, held = TaskContext.get().partitionId(), 0, [], [], 0
 
         def block() -> pa.RecordBatch:
-            numbers = rank_of[np.frombuffer(b"".join(texts), np.uint32)]
+            numbers = rank_of[np.frombuffer(b"".join(texts), kind)]
             control, data = pack_numbers(numbers)
             return pa.RecordBatch.from_arrays(
                 [pa.array([part], pa.int64()), pa.array([before], pa.int64()),
                  pa.array([names], pa.list_(pa.int64())),
-                 pa.array([[len(t) // 4 for t in texts]], pa.list_(pa.int64())),
+                 pa.array([[len(t) // width for t in texts]], pa.list_(pa.int64())),
                  pa.array([control], pa.binary()), pa.array([data], pa.binary())],
                 ["part", "before", "doc_ids", "sizes", "control", "data"])
 
@@ -124,7 +127,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: Vocabulary, doc_id
             for name, ids in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 names.append(name)
                 texts.append(ids)
-                held += len(ids) // 4
+                held += len(ids) // width
                 if held >= block_ids:
                     yield block()
                     before, names, texts, held = before + held, [], [], 0
@@ -135,7 +138,7 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: Vocabulary, doc_id
     (tokens.repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.crc32("ids"))
      .mapInArrow(blocks, "part long, before long, doc_ids array<long>, sizes array<long>, "
                          "control binary, data binary")
-     .write.parquet(f"{path}/blocks"))
+     .write.option("compression", "zstd").parquet(f"{path}/blocks"))
     spark.createDataFrame(pa.table({"rank": np.arange(len(ranked)), "id": ranked.astype(np.int64)})
                           ).write.parquet(f"{path}/ranks")
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 # A worker keeps up to twice this many parts, about 200 bytes each: those of
 # lately, and those before them.
-MAX_KEPT = 250_000
+MAX_KEPT = 400_000
 
 LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 ODD_SPACE = re.compile(r"  | \s|\s |^ | $")
@@ -45,6 +45,13 @@ def byte_letters() -> dict[int, str]:
     return {c: "".join(letter[b] for b in chr(c).encode()) for c in range(256)}
 
 
+def id_type(vocabulary: Vocabulary) -> str:
+    """The smallest unsigned type that holds all of the vocabulary's ids."""
+    from tokenizers import Tokenizer
+
+    return "<u2" if Tokenizer.from_file(vocabulary.path).get_vocab_size() <= 1 << 16 else "<u4"
+
+
 class TextEncoder(dict):
     """Encodes texts; a mapping from the parts seen to their ids."""
 
@@ -54,6 +61,7 @@ class TextEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(vocabulary.path)
         self.model = self.tokenizer.model
+        self.code = "H" if id_type(vocabulary) == "<u2" else "I"
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.lead = " " if vocabulary.keeps_space else ""
         self.lower = vocabulary.lower_case
@@ -68,7 +76,7 @@ class TextEncoder(dict):
         return cls.latest[1]
 
     def encode(self, text: str) -> bytes:
-        """The ids as unsigned 32-bit numbers, without any special token added.
+        """The ids as numbers of ``id_type``, without any special token added.
 
         Texts that spell out a special token go to the tokenizer as they are.
         """
@@ -107,6 +115,5 @@ class TextEncoder(dict):
     def _whole(self, text: str) -> bytes:
         return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    @staticmethod
-    def _packed(ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def _packed(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.code}", *ids)
