@@ -2,11 +2,13 @@
 and the quality classifier by held-out labels."""
 
 import os
+import random
 import re
 import tempfile
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,14 +30,27 @@ TEXTS = ["", "  a  b ", "\n\nx \n y", "café  ñ", "<|endoftext|> a b", "é ́a
 def test_ids_equal_the_tokenizers_own(spark, sf001, vocabulary):
     texts = TEXTS + [r["text"] for r in
                      spark.read.parquet(f"{sf001}/documents.parquet").select("text").collect()]
-    encoder, own = TextEncoder(vocabulary()), Tokenizer.from_file(vocabulary().path)
-    for text in texts:
-        ids = np.frombuffer(encoder.encode(text), id_type(vocabulary())).tolist()
-        assert ids == own.encode(text, add_special_tokens=False).ids, text
+    own = Tokenizer.from_file(vocabulary())
+    for _ in range(2):  # the second time, all words are known
+        found = TextEncoder.of(vocabulary()).encode_all(pa.array([None, *texts]), 7).to_pylist()
+        for text, ids in zip(["", *texts], found, strict=True):
+            ids = np.frombuffer(ids, id_type(vocabulary())).tolist()
+            assert ids == own.encode(text, add_special_tokens=False).ids + [7], text
+
+
+def test_ids_of_texts_from_awkward_characters():
+    """Made-up strings of marks, accents, odd white space and letters that change length."""
+    pick = random.Random(5)
+    characters = [*"   \n\taBé1.,!?", "'s", "\u0301", "中", "🎉", "\u00a0", "İ", "ß"]
+    texts = ["".join(pick.choices(characters, k=pick.randint(0, 30))) for _ in range(5000)]
+    for path in (word_vocabulary(), byte_vocabulary()):
+        encoder = TextEncoder(path)
+        assert encoder.encode_all(pa.array(texts), 7).to_pylist() == [
+            encoder.encode(t) + np.array([7], encoder.kind).tobytes() for t in texts]
 
 
 def plain_ids(docs, vocabulary, end):
-    own = Tokenizer.from_file(vocabulary.path)
+    own = Tokenizer.from_file(vocabulary)
     return [(r["doc_id"], own.encode(r["text"] or "", add_special_tokens=False).ids + [end])
             for r in docs.select("doc_id", "text").collect()]
 

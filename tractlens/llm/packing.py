@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractlens.llm.common import stored
-from tractlens.llm.tokens import TextEncoder, Vocabulary, id_type
+from tractlens.llm.tokens import encode_batch, id_type
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
@@ -30,10 +30,9 @@ AXIS_BITS = 10
 AXIS_SPAN = 6.0
 
 
-def word_vocabulary(folder: str | None = None) -> Vocabulary:
+def word_vocabulary(folder: str | None = None) -> str:
     """The lower-case word vocabulary in a folder of tokenizer files."""
-    return Vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"),
-                      keeps_space=False, lower_case=True)
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
 def hilbert_keys(points: np.ndarray, bits: int = AXIS_BITS) -> np.ndarray:
@@ -64,28 +63,24 @@ def hilbert_keys(points: np.ndarray, bits: int = AXIS_BITS) -> np.ndarray:
     return keys
 
 
-def encode_documents(docs: DataFrame, doc_id: str, text: str, vocabulary: Vocabulary,
+def encode_documents(docs: DataFrame, doc_id: str, text: str, vocabulary: str,
                      end_id: int) -> DataFrame:
     """``doc_id``, ``ids`` (of ``id_type``, with the end id) and the projected ``place``."""
     kind = id_type(vocabulary)
-    end = np.array([end_id], kind).tobytes()
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder.of(vocabulary)
         axes = np.random.default_rng(AXES).standard_normal((VECTOR_SIZE, AXES))
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                ids = [encoder.encode(t or "") + end for t in part.column(1).to_pylist()]
+            for names, ids in encode_batch(batch, vocabulary, end_id):
                 places = []
-                for raw in ids:
+                for raw in ids.to_pylist():
                     slots = (np.frombuffer(raw, kind).astype(np.uint32) * np.uint32(2654435761)
                              >> np.uint32(22))
                     vector = np.log1p(np.bincount(slots, minlength=VECTOR_SIZE))
                     places.append(vector @ axes / np.linalg.norm(vector))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), pa.array(ids, pa.binary()),
-                     pa.array(places, pa.list_(pa.float64()))], ["doc_id", "ids", "place"])
+                    [names, ids, pa.array(places, pa.list_(pa.float64()))],
+                    ["doc_id", "ids", "place"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return stored(rows.mapInArrow(encoded, "doc_id long, ids binary, place array<double>"),
@@ -124,7 +119,7 @@ def cut_sequences(docs: Iterator[tuple[int | None, bytes]], size: int, first_id:
         yield from emit(1 << held.bit_length() - 1)
 
 
-def pack_documents(docs: DataFrame, vocabulary: Vocabulary, doc_id: str = "doc_id",
+def pack_documents(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id",
                    text: str = "text", sequence_tokens: int = SEQUENCE_TOKENS,
                    end_id: int = END_ID) -> DataFrame:
     """Cut all documents, an end id after each, into sequences of similar neighbours.

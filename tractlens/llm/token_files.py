@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tractlens.llm.common import small_or_not, stored
-from tractlens.llm.tokens import TextEncoder, Vocabulary, id_type
+from tractlens.llm.tokens import encode_batch, id_type
 from tractlens.session import new_run_id, shared_folder
 
 END_ID = 2
@@ -31,10 +31,9 @@ BLOCK_IDS = 1 << 20
 SIZES = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
 
 
-def byte_vocabulary(folder: str | None = None) -> Vocabulary:
+def byte_vocabulary(folder: str | None = None) -> str:
     """The byte-level vocabulary in a folder of tokenizer files."""
-    return Vocabulary(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"),
-                      keeps_space=True, lower_case=False)
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
 def pack_numbers(numbers: np.ndarray) -> tuple[bytes, bytes]:
@@ -59,19 +58,13 @@ def unpack_numbers(control: bytes, data: bytes, count: int) -> np.ndarray:
     return out
 
 
-def encode_corpus(docs: DataFrame, vocabulary: Vocabulary, doc_id: str, text: str,
+def encode_corpus(docs: DataFrame, vocabulary: str, doc_id: str, text: str,
                   end_id: int) -> DataFrame:
     """``doc_id`` and ``ids`` (of ``id_type``, with the end id)."""
-    end = np.array([end_id], id_type(vocabulary)).tobytes()
-
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder.of(vocabulary)
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                ids = [encoder.encode(t or "") + end for t in part.column(1).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(ids, pa.binary())],
-                                                 ["doc_id", "ids"])
+            for names, ids in encode_batch(batch, vocabulary, end_id):
+                yield pa.RecordBatch.from_arrays([names, ids], ["doc_id", "ids"])
 
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     return stored(rows.mapInArrow(encoded, "doc_id long, ids binary"), "corpus-tokens")
@@ -95,7 +88,7 @@ def rank_ids(tokens: DataFrame, kind: str) -> np.ndarray:
     return ids[np.lexsort((ids, -n))].astype(np.uint32)
 
 
-def write_token_files(docs: DataFrame, path: str, vocabulary: Vocabulary, doc_id: str = "doc_id",
+def write_token_files(docs: DataFrame, path: str, vocabulary: str, doc_id: str = "doc_id",
                       text: str = "text", end_id: int = END_ID,
                       block_ids: int = BLOCK_IDS) -> None:
     """Encode all documents, an end id after each, into a new folder in order of their ids.

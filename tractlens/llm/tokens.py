@@ -1,119 +1,126 @@
-"""Token ids of whole texts, equal to the tokenizer's own, at the cost of a lookup per word.
+"""Token ids of whole texts, equal to the tokenizer's own, at the cost of one encoding per word.
 
-A byte-level tokenizer never joins characters across a single space, so the ids
-of a text are those of its space-separated parts, one after the other. Parts
-repeat, and each worker keeps the ids of those it has seen.
+The tokenizers used here never join characters across a single space, so the
+ids of a text are those of its space-separated parts, one after the other.
+Arrow finds the distinct parts of a batch of texts, the tokenizer encodes those
+that the worker has not seen yet, and Arrow puts the texts together again.
 """
 
 from __future__ import annotations
 
-import re
-import struct
-from dataclasses import dataclass
+from collections.abc import Iterator
 
-# A worker keeps up to twice this many parts, about 200 bytes each: those of
-# lately, and those before them.
-MAX_KEPT = 400_000
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer
 
-LONE_SPACE = re.compile(r"(?<=\S) (?=\S)")
-ODD_SPACE = re.compile(r"  | \s|\s |^ | $")
-CLOSING_MARKS = ".,!?;:*$%&#|"
+# With more parts than this, about 200 bytes each, a worker forgets those not in use.
+MAX_KEPT = 600_000
+# Texts of about this many bytes are encoded at a time.
+SLICE_BYTES = 16 << 20
+# New parts that the tokenizer gets at a time; it slows down on very long texts.
+LEARNT_PARTS = 1000
+CLOSING_MARKS = ".,!?;:"
 
+# Two white space characters in a row, or one at either end. Such texts are
+# left to the tokenizer, as are those that spell out a special token.
+ODD_SPACE = r"[\s\pZ\x0B\x1C-\x1F\x{85}]{2}|^[\s\pZ\x0B\x1C-\x1F\x{85}]|[\s\pZ\x0B\x1C-\x1F\x{85}]$"
 
-@dataclass(frozen=True)
-class Vocabulary:
-    """A tokenizer file of the ``tokenizers`` library, with what its parts look like.
-
-    ``keeps_space``: a word's tokens include the space before it.
-    ``lower_case``: the tokenizer lowers case before it looks words up.
-    """
-
-    path: str
-    keeps_space: bool
-    lower_case: bool
 
+class TextEncoder:
+    """Encodes texts with a tokenizer file of the ``tokenizers`` library.
 
-def byte_letters() -> dict[int, str]:
-    """How byte-level vocabularies spell each Latin-1 character.
-
-    Printable bytes stand for themselves, the others for the characters from
-    256 on, in order.
+    Ids are stored as unsigned little-endian numbers of ``kind``, the smallest
+    type that holds all ids of the vocabulary.
     """
-    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in plain]
-    letter = {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(rest)}
-    return {c: "".join(letter[b] for b in chr(c).encode()) for c in range(256)}
-
-
-def id_type(vocabulary: Vocabulary) -> str:
-    """The smallest unsigned type that holds all of the vocabulary's ids."""
-    from tokenizers import Tokenizer
-
-    return "<u2" if Tokenizer.from_file(vocabulary.path).get_vocab_size() <= 1 << 16 else "<u4"
-
-
-class TextEncoder(dict):
-    """Encodes texts; a mapping from the parts seen to their ids."""
-
-    def __init__(self, vocabulary: Vocabulary):
-        from tokenizers import Tokenizer
 
-        super().__init__()
-        self.tokenizer = Tokenizer.from_file(vocabulary.path)
-        self.model = self.tokenizer.model
-        self.code = "H" if id_type(vocabulary) == "<u2" else "I"
+    def __init__(self, path: str):
+        self.tokenizer = Tokenizer.from_file(path)
+        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.lead = " " if vocabulary.keeps_space else ""
-        self.lower = vocabulary.lower_case
-        self.letters = byte_letters()
-        self.before: dict[str, bytes] = {}
+        self.seen: dict[str, bytes] = {}
 
     @classmethod
-    def of(cls, vocabulary: Vocabulary) -> TextEncoder:
+    def of(cls, path: str) -> TextEncoder:
         """This process's encoder; a worker's next tasks go on with its parts."""
-        if getattr(cls, "latest", (None,))[0] != vocabulary:
-            cls.latest = vocabulary, cls(vocabulary)
+        if getattr(cls, "latest", (None,))[0] != path:
+            cls.latest = path, cls(path)
         return cls.latest[1]
 
     def encode(self, text: str) -> bytes:
-        """The ids as numbers of ``id_type``, without any special token added.
-
-        Texts that spell out a special token go to the tokenizer as they are.
-        """
-        if any(s in text for s in self.specials):
-            return self._whole(text)
-        parts = LONE_SPACE.split(text) if ODD_SPACE.search(text) else text.split(" ")
-        if self.lead:
-            parts = [parts[0], *map(self.lead.__add__, parts[1:])]
-        if len(self) > MAX_KEPT:
-            self.before = dict(self)
-            self.clear()
-        return b"".join(map(self.__getitem__, parts))
-
-    def __missing__(self, part: str) -> bytes:
-        ids = self.before.get(part)
-        if ids is None:
-            ids = self._ids(part)
-        self[part] = ids
-        return ids
-
-    def _ids(self, part: str) -> bytes:
-        left, line_end, right = part.partition("\n")
-        if line_end and left[-1:].strip() and right[:1].strip():
-            return self[left] + self[line_end] + self[right]
-        core = part.rstrip(CLOSING_MARKS)
-        if core != part and core[-1:].isalpha():  # no token holds a letter and a mark after it
-            return self[core] + self[part[len(core):]]
-        word = part.removeprefix(self.lead)
-        if word.isalpha() and max(word) < "\u0100":
-            spelled = (word.lower() if self.lower else word).translate(self.letters)
-            if len(word) < len(part):
-                spelled = self.letters[32] + spelled
-            return self._packed([t.id for t in self.model.tokenize(spelled)])
-        return self._whole(part)
-
-    def _whole(self, text: str) -> bytes:
-        return self._packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
-
-    def _packed(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}{self.code}", *ids)
+        """The ids of one text, by the tokenizer alone."""
+        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, self.kind).tobytes()
+
+    def encode_all(self, texts: pa.Array, end_id: int) -> pa.Array:
+        """The ids of each text and the end id, as binary; null texts count as empty."""
+        end = np.array([end_id], self.kind).tobytes()
+        texts = pc.fill_null(texts, "")
+        whole = pc.match_substring_regex(texts, ODD_SPACE)
+        for special in self.specials:
+            whole = pc.or_(whole, pc.match_substring(texts, special))
+        # Lines are parted like words; a part that starts a line keeps the line end.
+        lists = pc.split_pattern(pc.replace_substring(pc.if_else(whole, "", texts), "\n", " \n"),
+                                 " ")
+        bounds = lists.offsets.to_numpy()
+        parts = lists.flatten().dictionary_encode()
+        names, places = parts.dictionary, parts.indices.to_numpy().copy()
+
+        # A text's first word has no space before it, so it has ids of its own.
+        firsts, first_of = np.unique(places[bounds[:-1]], return_inverse=True)
+        places[bounds[:-1]] = len(names) + first_of
+        ids = [*self._ids_of([p if p[:1] == "\n" else " " + p for p in names.to_pylist()]),
+               *map(self.encode, names.take(pa.array(firsts)).to_pylist()), end]
+        places = np.insert(places, bounds[1:], len(ids) - 1)
+        joined = pa.array(ids, pa.binary()).take(pa.array(places))
+        ends = np.frombuffer(joined.buffers()[1], np.int32)[bounds + np.arange(len(bounds))]
+        found = pa.Array.from_buffers(pa.binary(), len(texts),
+                                      [None, pa.py_buffer(ends), joined.buffers()[2]])
+        return pc.replace_with_mask(found, whole, pa.array(
+            [self.encode(t) + end for t in texts.filter(whole).to_pylist()], pa.binary()))
+
+    def _ids_of(self, parts: list[str]) -> list[bytes]:
+        """The ids of different parts, each starting with white space."""
+        if len(self.seen) > MAX_KEPT:
+            self.seen = {p: self.seen[p] for p in parts if p in self.seen}
+        new = [p for p in parts if p not in self.seen]
+        # No token holds a letter and a mark after it, so "word," needs no look of its own.
+        stems = [p.rstrip(CLOSING_MARKS) for p in new]
+        stems = [s if s[-1:].isascii() and s[-1:].isalpha() else p for s, p in zip(stems, new)]
+        fresh = [s for s in dict.fromkeys(stems) if s not in self.seen]
+        for start in range(0, len(fresh), LEARNT_PARTS):
+            self._learn(fresh[start:start + LEARNT_PARTS])
+        for part, stem in zip(new, stems):
+            if part != stem:
+                self.seen[part] = self.seen[stem] + self._marks(part[len(stem):])
+        return [self.seen[p] for p in parts]
+
+    def _marks(self, marks: str) -> bytes:
+        if marks not in self.seen:
+            self.seen[marks] = self.encode(marks)
+        return self.seen[marks]
+
+    def _learn(self, parts: list[str]) -> None:
+        """Encode new parts in one go; each token's last character tells whose it is."""
+        encoding = self.tokenizer.encode("".join(parts), add_special_tokens=False)
+        raw = np.array(encoding.ids, self.kind).tobytes()
+        last = np.fromiter((end for _, end in encoding.offsets), np.int64, len(encoding.ids))
+        cuts = np.searchsorted(last, np.cumsum([0, *map(len, parts)]), "right")
+        cuts = (cuts * np.dtype(self.kind).itemsize).tolist()
+        self.seen.update(zip(parts, map(raw.__getitem__, map(slice, cuts, cuts[1:]))))
+
+
+def encode_batch(batch: pa.RecordBatch, path: str, end_id: int) -> Iterator[tuple]:
+    """Slices of a batch of (doc_id, text): the doc_ids, and the ids of the texts."""
+    encoder = TextEncoder.of(path)
+    sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy().astype(np.int64)
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES, prepend=-1)).tolist()
+    for start, stop in zip(starts, [*starts[1:], len(batch)]):
+        part = batch.slice(start, stop - start)
+        yield part.column(0), encoder.encode_all(part.column(1), end_id)
+
+
+def id_type(path: str) -> str:
+    """The type of number in which the ids of a tokenizer file are stored."""
+    return TextEncoder.of(path).kind
