@@ -1,5 +1,7 @@
 """Plan shape: filters reach the scan, dimensions are broadcast, no Python UDFs."""
 
+import pytest
+
 from tractlens import jobs
 
 
@@ -32,3 +34,22 @@ def test_national_tract_summary_combines_map_side(spark, sf001):
     df = jobs.national_tract_summary(spark, sf001)
     plan = _plan(df)
     assert "partial_count" in plan and "partial_avg" in plan
+
+
+@pytest.fixture
+def low_broadcast_limit(spark):
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "1000")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_enterprise_lookup_never_shuffles_the_loans(spark, sf001, low_broadcast_limit):
+    plan = _plan(jobs.workload(spark, sf001).resolved)
+    assert "hashpartitioning(enterprise#" not in plan
+    assert "hashpartitioning(" in plan  # larger dimensions do go beyond the limit
+
+
+def test_loan_mart_reads_stored_loans_without_a_shuffle(spark, sf001):
+    assert "hashpartitioning(" not in _plan(jobs.workload(spark, sf001).loan_mart)

@@ -137,3 +137,21 @@ def test_rate_overflow_is_a_type_violation(spark):
                                               metro_lookup(spark)).collect()
     assert [(r["column_name"], r["record"], r["reason"]) for r in out] == [
         ("rate_orig", "7", "overflow")]
+
+
+def test_tract_overflow_is_told_by_loans_with_the_kept_attributes(spark):
+    from tests.helpers import raw_loans
+    rows = [dict(record_num_sf_ctf=1, tract_minority_pct=None),
+            dict(record_num_sf_ctf=2, tract_minority_pct=None),
+            dict(record_num_sf_ctf=3, tract_minority_pct=1e9, tract_income_med=1.0),
+            dict(record_num_sf_ctf=4, tract_2020=200, tract_minority_pct=1e9)]
+    _, counties, _, _, t = build(spark, rows)
+    t["fact_delinquency"] = spark.createDataFrame(
+        [], "delinquency_id long, county_id int, year_month date, "
+            "delinquency_rate decimal(6,3), delinquency_type string")
+    cells = spark.createDataFrame([], "delinquency_id long, cell string")
+    report = quality.validation_report(t, raw_loans(spark, rows), cells, counties)
+    found = report.where("table_name = 'dim_tract' AND check = 'overflow'").collect()
+    tract_id = t["dim_tract"].where("tract_2020 = 200").first()["tract_id"]
+    assert [(r["column_name"], r["key_value"]) for r in found] == [
+        ("tract_minority_pct", str(tract_id))]

@@ -496,7 +496,7 @@ def regression_analysis_run(spark: SparkSession, folder: str) -> DataFrame:
     # every learned result reads.
     rows = _stored(spark, f"{base}/model_rows", "rows",
                    analysis.labelled_rows(analysis_rows(mart["loan_mart"])))
-    fit = analysis.rate_ols(rows)
+    fit = materialize(analysis.rate_ols(rows))
     model = analysis.HighRateModel.from_labelled(rows)
     results = {
         "cohort_ttests": reports.cohort_ttests(mart["loan_mart"]),

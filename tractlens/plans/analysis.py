@@ -113,16 +113,16 @@ class HighRateModel:
 
     def __init__(self, model_rows: DataFrame, seed: int = 42, test_share: float = 0.2,
                  labelled: DataFrame | None = None):
-        rows = labelled if labelled is not None else labelled_rows(model_rows, seed, test_share)
-        # The fit passes over the rows many times: cut their lineage once.
-        self.rows = materialize(rows)
+        # The fit passes over the rows many times: store them once.
+        self.rows = (labelled if labelled is not None
+                     else materialize(labelled_rows(model_rows, seed, test_share)))
         train = self.rows.where(~F.col("is_test"))
         self.intercept, self.coefficients, self.n_train = fit_logistic(
             train, "high_rate", FEATURES)
 
     @classmethod
     def from_labelled(cls, labelled: DataFrame) -> "HighRateModel":
-        """Fit on rows that already carry ``high_rate`` and ``is_test``."""
+        """Fit on a stored table whose rows already carry ``high_rate`` and ``is_test``."""
         return cls(labelled, labelled=labelled)
 
     def fit_table(self) -> DataFrame:
