@@ -108,16 +108,20 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", host: str = "source
     left = let(F.split(body, "\n"), lambda raw: F.filter(
         raw, lambda line: ~F.array_contains(F.col("lines"), F.xxhash64(
             F.btrim(normalised_lines(line)[0])))))
-    measured = rows.select(
-        "row", "lines",
+    # Made by a generator, as Spark would compute projected columns a second
+    # time for a filter on the verdict.
+    costly = F.inline(F.array(F.struct(
         F.size("words").cast("long").alias("n_words"),
+        repeated_window_words(F.col("words")).alias("n_repeat_words"),
+        F.when(F.col("lines").isNull(), body).otherwise(F.array_join(left, "\n"))
+        .alias("clean_text"))))
+    measured = rows.select("row", "lines", "words", costly).select(
+        "row", "lines", "n_words",
         F.char_length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.char_length(F.regexp_replace(body, "[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         let(full_lines, lambda x: F.size(x) - F.size(F.array_distinct(x)))
         .cast("long").alias("n_dup_lines"),
-        repeated_window_words(F.col("words")).alias("n_repeat_words"),
-        F.when(F.col("lines").isNull(), body).otherwise(F.array_join(left, "\n"))
-        .alias("clean_text"))
+        "n_repeat_words", "clean_text")
     removed = F.when(F.col("lines").isNull(), F.lit(0)).otherwise(
         F.col("n_words") - F.size(words(F.col("clean_text")))).cast("long")
     failed = ((F.col("n_words") < MIN_WORDS)
