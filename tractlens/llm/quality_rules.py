@@ -6,8 +6,8 @@ of all documents are compared: a line that too many different documents of one
 host carry is boilerplate, such as a menu or a footer. It is removed, and a
 document that loses more than its allowed share of words is rejected.
 
-Copies of one text count as one document, so a text is never taken for
-boilerplate because it was collected many times.
+Copies of one text count as one document, and so do many near copies, so a text
+is never taken for boilerplate because it was collected many times.
 """
 
 from __future__ import annotations
@@ -24,9 +24,14 @@ MAX_REPEAT_PERCENT = 50
 # host carry it, and also more than this share of them.
 MAX_LINE_DOCS = 10
 MAX_LINE_SHARE = 0.05
+LONG_LINE_WORDS = 5
 # A document is depleted when boilerplate held more than this share of its words.
 MAX_REMOVED_SHARE = 0.5
 
+# How many word windows stand for a text when near copies are looked for.
+SKETCH_PARTS = 32
+WINDOW, SHORT_LINE, LONG_LINE = range(3)
+
 
 def normalised_lines(text: Column) -> Column:
     """One string for each line of the text, without case, spacing and numbers."""
@@ -61,28 +66,75 @@ def repeated_window_words(tokens: Column) -> Column:
     return let(tokens, lambda w: F.when(F.size(w) < 4, F.lit(0).cast("long")).otherwise(count(w)))
 
 
+def text_parts(text: Column) -> Column:
+    """Hashes that stand for a text: of its distinct lines, and of a sample of its word windows.
+
+    Each has a ``kind``. The sample is the smallest hash of three-word windows
+    in each of ``SKETCH_PARTS`` ranges, so texts that differ in a few words
+    have most of it in common.
+    """
+    def part(value: Column, kind: Column | int) -> Column:
+        kind = F.lit(kind) if isinstance(kind, int) else kind
+        return F.struct(value.alias("part"), kind.cast("byte").alias("kind"))
+
+    lines = F.transform(F.array_distinct(F.filter(
+        F.transform(normalised_lines(text), lambda line: F.btrim(line)), lambda line: line != "")),
+        lambda line: part(F.xxhash64(line), F.when(
+            F.size(F.split(line, " ", LONG_LINE_WORDS)) >= LONG_LINE_WORDS, LONG_LINE)
+            .otherwise(SHORT_LINE)))
+    windows = let(words(F.lower(text)), lambda w: F.transform(
+        F.sequence(F.lit(0), F.greatest(F.size(w) - 3, F.lit(0))),
+        lambda i: F.xxhash64(F.get(w, i), F.get(w, i + 1), F.get(w, i + 2))))
+    bits = 64 - (SKETCH_PARTS - 1).bit_length()
+    # In order, the first hash of a range follows one of another range.
+    firsts = let(F.sort_array(windows), lambda s: F.filter(s, lambda h, i: (i == 0) | (
+        F.shiftright(h, bits) != F.shiftright(F.get(s, i - 1), bits))))
+    return F.concat(lines, F.transform(firsts, lambda h: part(h, WINDOW)))
+
+
 def boilerplate_lines(docs: DataFrame, text: str, host: str, max_docs: int = MAX_LINE_DOCS,
                       max_share: float = MAX_LINE_SHARE) -> DataFrame:
-    """For each host with boilerplate: ``host`` and the hashes of such lines.
+    """For each text with boilerplate: ``host``, ``content`` (its hash) and such ``lines``' hashes.
 
-    An array holds at most (mean lines per document / ``max_share``) hashes.
+    A text whose word windows mostly recur in more than ``max_docs`` texts is
+    one of many near copies. All that share the smallest such window count as
+    one document.
     """
-    lines = F.array_distinct(F.transform(
-        F.filter(normalised_lines(F.col(text)), lambda line: F.btrim(line) != ""),
-        lambda line: F.xxhash64(line)))
-    # The null line stands for the document itself: its count is the host's size.
-    held = docs.select(F.col(host).alias("host"), F.xxhash64(text).alias("content"),
-                       F.explode(F.concat(lines, F.array(F.lit(None).cast("long")))).alias("line"))
-    counts = (held.groupBy("host", "line", "content").agg(F.lit(1).alias("one"))
-              .groupBy("host", "line").agg(F.count("one").alias("n_docs")))
-    counts = stored(counts.where(F.col("line").isNull() | (F.col("n_docs") > max_docs)),
-                    "line-counts")
-    hosts = counts.where(F.col("line").isNull()).select(
-        F.col("host").alias("of_host"), F.col("n_docs").alias("host_docs"))
-    return (counts.where(F.col("line").isNotNull())
-            .join(hosts, F.col("host").eqNullSafe(F.col("of_host")))
-            .where(F.col("n_docs") > max_share * F.col("host_docs"))
-            .groupBy("host").agg(F.collect_list("line").alias("lines")))
+    texts = stored(docs.select(F.col(host).alias("host"), F.xxhash64(text).alias("content"),
+                               text_parts(F.coalesce(F.col(text), F.lit(""))).alias("parts"))
+                   .dropDuplicates(["host", "content"]), "text-parts")
+    n_windows = F.size(F.filter("parts", lambda p: p["kind"] == WINDOW))
+    held = texts.select("host", "content", n_windows.alias("n_windows"), F.inline("parts"))
+    common = small_or_not(
+        held.groupBy("host", "part", "kind").agg(F.count("*").alias("n_texts"))
+        .where(F.col("n_texts") > max_docs)
+        .select(F.col("host").alias("of_host"), F.col("part").alias("of_part"),
+                F.col("kind").alias("of_kind")), "common-parts")
+    is_window = F.col("kind") == WINDOW
+    shared = (held.join(common, F.col("host").eqNullSafe(F.col("of_host"))
+                        & (F.col("part") == F.col("of_part")) & (F.col("kind") == F.col("of_kind")))
+              .groupBy("host", "content", "n_windows")
+              .agg(F.count(F.when(is_window, 1)).alias("n_common"),
+                   F.min(F.when(is_window, F.col("part"))).alias("first_window"),
+                   F.collect_list(F.when(~is_window, F.struct("part", "kind"))).alias("lines")))
+    near_copy = 2 * F.col("n_common") > F.col("n_windows")
+    shared = stored(shared.where(F.size("lines") > 0).select(
+        "host", "content", "lines", near_copy.alias("near_copy"),
+        F.when(near_copy, F.col("first_window")).otherwise(F.col("content")).alias("document")),
+        "shared-lines")
+    counts = (shared.select("host", "near_copy", "document", F.inline("lines"))
+              .groupBy("host", "part", "kind", "near_copy", "document").agg(F.lit(1).alias("one"))
+              .groupBy("host", "part", "kind").agg(F.count("one").alias("n_docs"))
+              .where(F.col("n_docs") > max_docs))
+    hosts = texts.groupBy(F.col("host").alias("size_host")).agg(F.count("*").alias("host_docs"))
+    found = small_or_not(
+        counts.join(hosts, F.col("host").eqNullSafe(F.col("size_host")))
+        .where(F.col("n_docs") > max_share * F.col("host_docs"))
+        .select(F.col("host").alias("of_host"), F.col("part").alias("of_part")), "boilerplate")
+    return (shared.select("host", "content", F.inline("lines"))
+            .join(found, F.col("host").eqNullSafe(F.col("of_host"))
+                  & (F.col("part") == F.col("of_part")))
+            .groupBy("host", "content").agg(F.collect_list("part").alias("lines")))
 
 
 def apply_quality_rules(docs: DataFrame, text: str = "text", host: str = "source",
@@ -98,10 +150,11 @@ def apply_quality_rules(docs: DataFrame, text: str = "text", host: str = "source
     count once where lines are compared.
     """
     common = small_or_not(boilerplate_lines(docs, text, host, max_docs, max_share),
-                          "boilerplate", max_rows=10_000)
+                          "texts-with-boilerplate")
     rows = docs.select(F.struct("*").alias("row"))
     body = F.coalesce(F.col(f"row.`{text}`"), F.lit(""))
-    rows = (rows.join(common, F.col(f"row.`{host}`").eqNullSafe(F.col("host")), "left")
+    rows = (rows.join(common, F.col(f"row.`{host}`").eqNullSafe(F.col("host"))
+                      & (F.xxhash64(F.col(f"row.`{text}`")) == F.col("content")), "left")
             .select("row", "lines", words(body).alias("words")))
 
     full_lines = F.filter(F.split(body, "\n"), lambda line: F.btrim(line, F.lit(SPACE)) != "")
