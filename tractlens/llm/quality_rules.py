@@ -21,7 +21,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 # A line is boilerplate when more than this many different documents of its
-# host carry it, and also more than this share of them.
+# host carry it. Lines of few words recur by chance, so they must also be in
+# more than this share of the host's documents.
 MAX_LINE_DOCS = 10
 MAX_LINE_SHARE = 0.05
 LONG_LINE_WORDS = 5
@@ -129,7 +130,7 @@ def boilerplate_lines(docs: DataFrame, text: str, host: str, max_docs: int = MAX
     hosts = texts.groupBy(F.col("host").alias("size_host")).agg(F.count("*").alias("host_docs"))
     found = small_or_not(
         counts.join(hosts, F.col("host").eqNullSafe(F.col("size_host")))
-        .where(F.col("n_docs") > max_share * F.col("host_docs"))
+        .where((F.col("kind") == LONG_LINE) | (F.col("n_docs") > max_share * F.col("host_docs")))
         .select(F.col("host").alias("of_host"), F.col("part").alias("of_part")), "boilerplate")
     return (shared.select("host", "content", F.inline("lines"))
             .join(found, F.col("host").eqNullSafe(F.col("of_host"))
