@@ -3,7 +3,7 @@
 A surrogate depends on a key and on what it replaces, so one person's address
 becomes the same other address in every document. It keeps the format: digits
 stay digits, letters keep their case, card numbers keep a valid check digit,
-and names keep gender and script. All values of the corpus are compared: where
+and names keep gender and script, also where they recur without a title. All values of the corpus are compared: where
 two would get one surrogate, or a surrogate is itself a value of the corpus,
 the next candidate is drawn, until all differ.
 """
@@ -18,18 +18,22 @@ from tractlens.llm.common import let, small_or_not, stored
 KEY = "replace this key in production"
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
-SECRET = (r"\b(?:password|passwd|secret|token|api_key|apikey)[ ]{0,2}[=:][ ]{0,2}[\"']?"
-          r"[A-Za-z0-9+/_-]{8,}")
+SECRET = (r"(?<![A-Za-z0-9])(?i:password|passwd|pwd|secret|token|api[_-]?key)(?i:[_-]key)?[\"']?"
+          r"[ ]{0,2}[=:][ ]{0,2}[\"']?[A-Za-z0-9+/_-]{8,}")
 ACCESS_KEY = r"\bA[KS]IA[0-9A-Z]{12,}\b"
 HEX_KEY = r"\b(?:[0-9a-f]{40}|[0-9a-f]{64})\b"
 IP_ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
 CARD = r"(?<!\d)[3-6]\d{3}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\d)"
 SOCIAL_NUMBER = r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)"
 PHONE = (r"(?<![\w+])\+\d{1,3}[ .-]?\(\d{1,4}\)[ .-]?\d{2,4}[ .-]?\d{2,4}(?!\d)"
-         r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)")
+         r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
+         r"|(?<![\w+.-])(?:1[ .-])?\d{3}[ .-]\d{3}[ .-]\d{4}(?![\w-]|\.\d)"
+         r"|(?<![\w+.-])0\d(?:[ .-]\d{2}){4}(?![\w-]|\.\d)"
+         r"|(?<![\w+.-])0\d{1,4}[ /-]\d{3,4}[ -]?\d{3,4}(?![\w-]|\.\d)")
 WOMAN = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Κυρία)"
 MAN = r"(?:Mr|Herr|Monsieur|Señor|Sr|Господин|Κύριος)"
-NAME = rf"\b(?:{WOMAN}|{MAN})\.? \p{{Lu}}[\p{{L}}'-]+(?: \p{{Lu}}[\p{{L}}'-]+)?"
+NAME_PART = r"\p{Lu}(?:(?!'s\b)[\p{L}'-])+"
+NAME = rf"\b(?:{WOMAN}|{MAN})\.? {NAME_PART}(?: {NAME_PART})?"
 ENTITY = f"(?U:{EMAIL})|{SECRET}|{ACCESS_KEY}|{HEX_KEY}|{IP_ADDRESS}|{CARD}|{SOCIAL_NUMBER}|{PHONE}|{NAME}"
 
 # Syllables that made-up names are put together from, and endings by gender.
@@ -82,36 +86,47 @@ def with_check_digit(number: Column) -> Column:
                     F.pmod(10 - total % 10, F.lit(10)).cast("string"))
 
 
-def made_up_name(name: Column, attempt: Column, key: str) -> Column:
-    """Title kept, and each name after it replaced by its own surrogate.
+def by_script(part: Column, of: dict[str, Column]) -> Column:
+    return (F.when(F.rlike(part, F.lit(r"\p{IsCyrillic}")), of["cyrillic"])
+            .when(F.rlike(part, F.lit(r"\p{IsGreek}")), of["greek"]).otherwise(of["latin"]))
 
-    Two names after the title are a given name and a surname; one is a surname.
-    """
-    parts = F.split(name, " ")
-    woman = F.rlike(name, F.lit(f"^{WOMAN}"))
 
-    def other(part: Column, i: Column) -> Column:
-        stream = hash_stream(part, attempt, key)
+def made_up_part(part: Column, stream: Column, attempt: Column) -> Column:
+    """Another name for one part of a name."""
+    def syllables(kind: tuple[str, ...]) -> Column:
+        pool = F.array(*map(F.lit, kind))
+        return F.initcap(F.array_join(F.transform(
+            F.sequence(F.lit(0), F.lit(3)),
+            lambda k: F.get(pool, F.pmod(byte_at(stream, k), F.lit(len(kind))))), ""))
+
+    return by_script(part, {"latin": syllables(LATIN), "cyrillic": syllables(CYRILLIC),
+                            "greek": syllables(GREEK)})
+
 
-        def syllables(kind: tuple[str, ...], ending: tuple[str, str]) -> Column:
-            pool = F.array(*map(F.lit, kind))
-            stem = F.concat(*(F.get(pool, F.pmod(byte_at(stream, k), F.lit(len(kind))))
-                              for k in range(4)))
-            given = (i == 1) & (F.size(parts) > 2)
-            return F.initcap(F.concat(stem, F.when(given & woman, ending[0])
-                                      .when(given, ending[1]).otherwise("")))
+def is_name(value: Column) -> Column:
+    return F.rlike(value, F.lit(f"^(?:{NAME})$"))
 
-        return (F.when(i == 0, part)
-                .when(F.rlike(part, F.lit(r"\p{IsCyrillic}")),
-                      syllables(CYRILLIC, ENDINGS["cyrillic"]))
-                .when(F.rlike(part, F.lit(r"\p{IsGreek}")), syllables(GREEK, ENDINGS["greek"]))
-                .otherwise(syllables(LATIN, ENDINGS["latin"])))
 
-    return F.array_join(F.transform(parts, other), " ")
+def name_parts(name: Column) -> Column:
+    """The given name, if there is one, and the surname after a title."""
+    return F.slice(F.split(name, " "), 2, 2)
+
+
+def made_up_parts(name: Column, draw) -> Column:
+    """Surrogates of the name's parts; a given name gets an ending for its gender."""
+    woman = F.rlike(name, F.lit(f"^{WOMAN}"))
+    return let(name_parts(name), lambda parts: F.transform(parts, lambda part, i: F.concat(
+        draw(part), F.when((i == 0) & (F.size(parts) > 1), by_script(part, {
+            script: F.when(woman, ends[0]).otherwise(ends[1])
+            for script, ends in ENDINGS.items()})).otherwise(""))))
 
 
 def surrogate(value: Column, attempt: Column, key: str) -> Column:
-    """The made-up value of the same kind; another one for each attempt."""
+    """The made-up value of the same kind; another one for each attempt.
+
+    Names come here part by part. Numbers get longer after many attempts, as
+    all of one length may be taken.
+    """
     def drawn(stream: Column) -> Column:
         def fits(pattern: str) -> Column:
             return F.rlike(value, F.lit(f"^(?:{pattern})$"))
@@ -120,7 +135,7 @@ def surrogate(value: Column, attempt: Column, key: str) -> Column:
             same_format(F.lit("aaaaaaa"), F.reverse(stream)), "[^a-z]", ""))
         octets = F.concat_ws(".", *((F.pmod(byte_at(stream, k), F.lit(223)) + 1).cast("string")
                                     for k in range(4)))
-        label = F.length(F.regexp_extract(value, r"^[a-z_]+[ ]*[=:][ ]*[\"']?", 0))
+        label = F.length(F.regexp_extract(value, r"^[^=:]+[=:][ ]*[\"']?", 0))
         country = F.length(F.regexp_extract(value, r"^\+\d{1,3}(?=[ .(-])", 0))
         return (F.when(F.contains(value, F.lit("@")), F.concat(
                     same_format(F.substring_index(value, "@", 1), stream), F.lit("@"), domain,
@@ -130,8 +145,9 @@ def surrogate(value: Column, attempt: Column, key: str) -> Column:
                 .when(fits(HEX_KEY), same_format(value, stream))
                 .when(fits(IP_ADDRESS), octets)
                 .when(fits(CARD), with_check_digit(same_format(value, stream, 1)))
-                .when(fits(NAME), made_up_name(value, attempt, key))
-                .otherwise(same_format(value, stream, country)))
+                .when(fits(NAME_PART), made_up_part(value, stream, attempt))
+                .otherwise(same_format(F.concat(value, F.repeat(F.lit("0"), F.greatest(
+                    attempt - 15, F.lit(0)))), stream, country)))
 
     return let(hash_stream(value, attempt, key), drawn)
 
@@ -140,6 +156,27 @@ def entities(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(ENTITY), F.lit(0))
 
 
+def separate_values(values: Column) -> Column:
+    """What gets a surrogate of its own: the parts of names, and all other values whole."""
+    return F.array_distinct(F.flatten(F.transform(
+        values, lambda v: F.when(is_name(v), name_parts(v)).otherwise(F.array(v)))))
+
+
+def mentions(text: Column, names: Column) -> Column:
+    """A pattern for names without their titles: in full, and each part alone.
+
+    A part that the text also has in lower case is taken for an ordinary word,
+    and replaced only in the full name.
+    """
+    full = F.transform(names, lambda n: F.array_join(name_parts(n), " "))
+    alone = F.filter(F.flatten(F.transform(names, name_parts)), lambda part: ~F.rlike(
+        text, F.concat(F.lit(r"(?<!\p{L})"), F.lower(part), F.lit(r"(?!\p{L})"))))
+    both = F.array_distinct(F.concat(F.filter(full, lambda n: F.contains(n, F.lit(" "))), alone))
+    return F.when(F.size(both) > 0, F.concat(
+        F.lit(f"{ENTITY}|(?<!\\p{{L}})(?:"), F.array_join(both, "|"), F.lit(r")(?!\p{L})"))
+    ).otherwise(ENTITY)
+
+
 def later_attempts(values: DataFrame, key: str) -> DataFrame:
     """``value`` and ``surrogate`` where the first candidate was not free.
 
@@ -153,10 +190,10 @@ def later_attempts(values: DataFrame, key: str) -> DataFrame:
         shared = (drawn.groupBy("surrogate").agg(F.min("value").alias("keeps"),
                                                  F.count("*").alias("n")).where("n > 1"))
         losers = (drawn.join(shared, "surrogate").where("value != keeps").select("value")
-                  .union(drawn.select(F.col("surrogate").alias("value")).join(values, "value")
-                         .join(drawn.select(F.col("surrogate").alias("value"),
-                                            F.col("value").alias("of")), "value")
-                         .select(F.col("of").alias("value"))).distinct())
+                  .union(drawn.select(F.col("value").alias("of"), F.explode(F.array(
+                             "surrogate", *(F.concat("surrogate", F.lit(end)) for ends
+                                            in ENDINGS.values() for end in ends))).alias("value"))
+                         .join(values, "value").select(F.col("of").alias("value"))).distinct())
         losers = stored(losers.withColumn("again", F.lit(1)), "clashing-surrogates")
         if losers.isEmpty():
             return drawn.where("attempt > 0").select("value", "surrogate")
@@ -176,7 +213,7 @@ def replace_private_data(docs: DataFrame, text: str = "text", key: str = KEY) ->
     """
     held = stored(docs.where(F.rlike(F.col(text), F.lit(ENTITY)))
                   .select(F.xxhash64(text).alias("content"),
-                          F.explode(F.array_distinct(entities(F.col(text)))).alias("value"))
+                          F.explode(separate_values(entities(F.col(text)))).alias("value"))
                   .distinct(), "private-values")
     later = later_attempts(held.select("value").distinct(), key)
     special = small_or_not(held.join(later, "value").groupBy("content").agg(F.map_from_entries(
@@ -184,12 +221,37 @@ def replace_private_data(docs: DataFrame, text: str = "text", key: str = KEY) ->
 
     rows = docs.select(F.struct("*").alias("row"))
     body = F.col(f"row.`{text}`")
+    found = F.when(F.rlike(body, F.lit(ENTITY)), entities(body))
     rows = (rows.withColumn("content", F.xxhash64(body)).join(special, "content", "left")
-            .select("row", "own", F.when(F.rlike(body, F.lit(ENTITY)), entities(body))
-                    .alias("values")))
-    others = F.transform("values", lambda v: F.coalesce(
-        F.try_element_at(F.col("own"), v), surrogate(v, F.lit(0), key)))
-    rebuilt = F.array_join(F.zip_with(F.split(body, ENTITY), others, lambda part, other: F.concat(
+            .select("row", "own", F.inline(F.array(F.struct(found.alias("titled"))))))
+    names = F.filter("titled", is_name)
+    rows = rows.select("row", "own", "titled", F.inline(F.array(F.struct(names.alias("names")))))
+
+    def draw(value: Column) -> Column:
+        return F.coalesce(F.try_element_at(F.col("own"), value), surrogate(value, F.lit(0), key))
+
+    # Only texts with names need a pattern of their own.
+    named = F.size("names") > 0
+    rows = rows.select("row", "own", "titled", F.inline(F.array(F.struct(
+        F.when(named, mentions(body, F.col("names"))).alias("pattern"),
+        F.when(named, F.flatten(F.transform("names", name_parts))).alias("parts"),
+        F.when(named, F.flatten(F.transform("names", lambda n: made_up_parts(n, draw))))
+        .alias("new_parts")))))
+    rows = rows.select("row", "own", "pattern", "parts", "new_parts", F.inline(F.array(F.struct(
+        F.when(F.col("pattern").isNull(), F.col("titled")).otherwise(
+            F.regexp_extract_all(body, F.col("pattern"), F.lit(0))).alias("values")))))
+
+    def new_name(value: Column) -> Column:
+        return F.array_join(F.transform(F.split(value, " "), lambda part: F.coalesce(
+            F.get("new_parts", F.array_position("parts", part).cast("int") - 1), part)), " ")
+
+    mention = F.lit(f"^(?:{NAME}|{NAME_PART}(?: {NAME_PART})?)$")
+    others = F.transform("values", lambda v: F.when(
+        F.col("parts").isNotNull() & F.rlike(v, mention) & ~F.rlike(v, F.lit(f"^{ACCESS_KEY}$")),
+        new_name(v)).otherwise(draw(v)))
+    pieces = F.when(F.col("pattern").isNull(), F.split(body, ENTITY)).otherwise(
+        F.split(body, F.col("pattern")))
+    rebuilt = F.array_join(F.zip_with(pieces, others, lambda part, other: F.concat(
         part, F.coalesce(other, F.lit("")))), "")
     return rows.select("row", F.when(F.col("values").isNull(), body).otherwise(rebuilt)
                        .alias("safe_text"),
