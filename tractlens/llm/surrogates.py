@@ -92,11 +92,11 @@ def by_script(part: Column, of: dict[str, Column]) -> Column:
 
 
 def made_up_part(part: Column, stream: Column, attempt: Column) -> Column:
-    """Another name for one part of a name."""
+    """Another name for one part of a name, a syllable longer with each attempt."""
     def syllables(kind: tuple[str, ...]) -> Column:
         pool = F.array(*map(F.lit, kind))
         return F.initcap(F.array_join(F.transform(
-            F.sequence(F.lit(0), F.lit(3)),
+            F.sequence(F.lit(0), attempt + 3),
             lambda k: F.get(pool, F.pmod(byte_at(stream, k), F.lit(len(kind))))), ""))
 
     return by_script(part, {"latin": syllables(LATIN), "cyrillic": syllables(CYRILLIC),
