@@ -1,11 +1,11 @@
-"""Finds licence notices in documents: fixed phrases, and lines that contain a template.
-
-A line contains a template if it has nearly all of the template's words, in any
-order and with others between. The words of all templates are put in order of
-how many documents have them. A line that holds enough of a template must hold
-one of its few rarest words, so only those words join lines with templates.
-Line length and the word's position then rule pairs out, and the rest are
-counted exactly.
+"""Finds licence notices in documents: fixed phrases, and passages that contain a template.
+
+A passage is a window of words, half as long again as the template, across line
+ends. It contains a template if it has nearly all of the template's words, in
+any order and with others between. The words of all templates are put in order
+of how many documents have them. A window that holds enough of a template must
+hold one of its few rarest words, so only the surroundings of those words are
+joined with templates and counted exactly.
 """
 
 from __future__ import annotations
@@ -42,8 +42,10 @@ TEMPLATES = (
     ("cc-by", "licensed under a creative commons attribution 4.0 international license"),
     ("all-rights-reserved", "all rights reserved"),
 )
-# A line must hold this share of a template's distinct words.
+# A window must hold this share of a template's distinct words.
 CONTAINMENT = 0.9
+# Words in a window for each word of the template.
+WINDOW = 1.5
 
 
 def tokens(text: Column) -> Column:
@@ -80,44 +82,52 @@ def template_table(words: DataFrame, templates: tuple[tuple[str, str], ...],
     spark = words.sparkSession
     sets = spark.createDataFrame([(label, text) for label, text in templates],
                                  "label string, text string")
-    sets = [(r["label"], set(r["words"])) for r in
+    sets = [(r["label"], set(r["words"]), math.ceil(WINDOW * len(r["words"]))) for r in
             sets.select("label", tokens(F.col("text")).alias("words")).collect()]
-    vocabulary = sorted(set().union(*(s for _, s in sets)))
+    vocabulary = sorted(set().union(*(s for _, s, _ in sets)))
     held = F.array_intersect(F.col(words.columns[0]), F.array(*map(F.lit, vocabulary)))
     counts = dict(words.select(F.explode(held).alias("word")).groupBy("word").count().collect())
     table = []
-    for number, (label, own) in enumerate(sets):
+    for number, (label, own, window) in enumerate(sets):
         ordered = sorted(own, key=lambda w: (counts.get(w, 0), w))
-        table.append({"template": number, "label": label, "words": ordered,
+        table.append({"template": number, "label": label, "words": ordered, "window": window,
                       "needed": math.ceil(containment * len(ordered) - 1e-9)})
     return table
 
 
-def matching_lines(docs: DataFrame, table: list[dict]) -> DataFrame:
-    """Every line that contains a template: ``content``, ``label``, ``containment``.
+def matching_windows(docs: DataFrame, table: list[dict]) -> DataFrame:
+    """Every place where a text contains a template: ``content``, ``label``, ``containment``.
 
-    ``docs`` has ``content``, a key of the text, ``text`` and its ``words``.
+    ``docs`` has ``content``, a key of the text, and its ``words``.
     """
     spark = docs.sparkSession
-    prefixes = [(word, place, t["template"], t["label"], t["words"], t["needed"])
-                for t in table
-                for place, word in enumerate(t["words"][:len(t["words"]) - t["needed"] + 1])]
+    prefixes = [(word, t["template"], t["label"], t["words"], t["needed"], t["window"])
+                for t in table for word in t["words"][:len(t["words"]) - t["needed"] + 1]]
     rare = F.array(*(F.lit(w) for w in sorted({p[0] for p in prefixes})))
     # One row per template and rare word: bounded by the templates alone.
     templates = F.broadcast(spark.createDataFrame(
-        prefixes, "word string, place int, template int, label string, template_words "
-                  "array<string>, needed int"))
-    lines = (docs.where(F.arrays_overlap("words", rare))
-             .select("content", F.posexplode(F.split("text", "\n")).alias("line", "line_text"))
-             .select("content", "line", F.array_distinct(tokens(F.col("line_text")))
-                     .alias("line_words")))
-    overlap = F.size(F.array_intersect("line_words", "template_words"))
-    return (lines.select("content", "line", "line_words",
-                         F.explode(F.array_intersect("line_words", rare)).alias("word"))
+        prefixes, "word string, template int, label string, template_words array<string>, "
+                  "needed int, window int"))
+    reach = max((t["window"] for t in table), default=1) - 1
+
+    def near(w: Column, i: Column) -> Column:
+        """The word and those that can share a window with it."""
+        start = F.greatest(i - reach, F.lit(0))
+        return F.struct(F.get(w, i).alias("word"), (i - start).alias("place"),
+                        F.slice(w, start + 1, i - start + 1 + reach).alias("near"))
+
+    places = let(F.col("words"), lambda w: F.transform(F.filter(
+        F.sequence(F.lit(0), F.size(w) - 1), lambda i: F.array_contains(rare, F.get(w, i))),
+        lambda i: near(w, i)))
+    # The number of template words in each window that holds the rare word.
+    overlaps = F.transform(
+        F.sequence(F.greatest(F.col("place") - F.col("window") + 1, F.lit(0)), F.col("place")),
+        lambda start: F.size(F.array_intersect(
+            F.slice("near", start + 1, F.col("window")), "template_words")))
+    return (docs.where(F.arrays_overlap("words", rare)).select("content", F.inline(places))
             .join(templates, "word")
-            .where(F.size("line_words") >= F.col("needed"))
-            .where(F.size("template_words") - F.col("place") >= F.col("needed"))
-            .withColumn("overlap", overlap).where("overlap >= needed")
+            .where(F.size(F.array_intersect("near", "template_words")) >= F.col("needed"))
+            .withColumn("overlap", F.array_max(overlaps)).where("overlap >= needed")
             .select("content", "label", (F.col("overlap") / F.size("template_words"))
                     .alias("containment")))
 
@@ -139,10 +149,10 @@ def scan_licenses(docs: DataFrame, text: str = "text", phrases: dict[str, str] |
         "row", F.xxhash64(body).alias("content"), tokens(body).alias("words"))
     words = docs.select(tokens(F.col(text)).alias("words"))
     table = template_table(words, templates, containment)
-    matches = matching_lines(rows.select("content", body.alias("text"), "words"), table)
+    matches = matching_windows(rows.select("content", "words"), table)
     matches = stored(matches.groupBy("content").agg(
         F.collect_set("label").alias("found"), F.max("containment").alias("best")),
-        "licence-lines")
+        "licence-windows")
 
     joined = F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" "))
     rows = rows.withColumn("joined", joined)
