@@ -209,3 +209,11 @@ def test_pipeline_stages_take_odd_and_empty_documents(spark, odd_docs, no_docs):
             docs = spark.read.parquet(os.path.join(folder, f"{id(start)}-{i}-{docs is start}"))
             assert i == len(STAGES) - 1 or docs.columns == start.columns
         assert (docs.count() > 0) == (start is odd_docs)
+
+
+def test_every_range_of_lengths_gives_its_share():
+    sizes = np.arange(20, 1220, 3)  # one document of each length
+    budget = int(sizes.sum() * 0.86)
+    taken = fill_budget(sizes, np.ones(len(sizes), np.int64), budget)
+    assert (sizes * taken).sum() == budget
+    assert all(abs(part.mean() - 0.86) < 0.06 for part in np.split(taken, 4))

@@ -1,9 +1,9 @@
 """Mixes documents so that each source gives a set number of words.
 
 Sources share a budget by weight, none more than it can give. Within a source
-the documents are counted by their exact length. Every length gives its
-proportional share of documents, and a bounded knapsack over the lengths that
-are left fills what remains of the budget to the word where it can. Which
+the documents are counted by their exact length. Every range of lengths gives
+its proportional share of documents, and a bounded knapsack over the lengths
+that are left fills what remains of the budget to the word where it can. Which
 documents of a length are taken depends on a seeded hash alone.
 """
 
@@ -20,6 +20,8 @@ WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
 MAX_COPIES = 2
 SEED = 7
+# The knapsack may fill so many words where fewer do not meet the budget.
+MAX_FREE_WORDS = 200_000
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
@@ -51,22 +53,25 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                     .alias("target")))
 
 
-def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each size to take so that their sizes add up to the budget.
+def shares(sizes: np.ndarray, counts: np.ndarray, words: int) -> np.ndarray:
+    """How many documents of each size make up a proportional share of ``words``.
 
-    Comes as close from below as the sizes allow. ``budget`` is at most what
-    all documents hold together.
+    Running totals from the longest down, each rounded down, stay below
+    ``words`` by less than the longest document.
     """
     total = int((sizes * counts).sum())
-    if not total:
-        return np.zeros(len(sizes), np.int64)
-    taken = np.array([int(c) * budget // total for c in counts.tolist()], np.int64)
+    taken, up_to, before = np.zeros(len(sizes), np.int64), 0, 0
+    for i in np.argsort(-sizes, kind="stable"):
+        up_to += int(counts[i])
+        taken[i] = up_to * words // total - before
+        before += int(taken[i])
+    return taken
+
+
+def fill_rest(sizes: np.ndarray, counts: np.ndarray, taken: np.ndarray,
+              budget: int) -> np.ndarray:
+    """``taken`` with more documents, as close to the budget from below as those left allow."""
     rest = budget - int((sizes * taken).sum())
-    longest = int(sizes.max())
-    for i in np.argsort(-sizes):
-        if taken[i] < counts[i] and rest - sizes[i] >= longest:
-            taken[i] += 1
-            rest -= int(sizes[i])
     # reached[r]: the last size in a choice of documents that holds r words.
     reached = np.full(rest + 1, -1, np.int64)
     reached[0] = len(sizes)
@@ -89,6 +94,28 @@ def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarra
     return taken
 
 
+def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """How many documents of each size to take so that their sizes add up to the budget.
+
+    Comes as close from below as the sizes allow, in a source of many words as
+    the documents left by the shares allow. ``budget`` is at most what all
+    documents hold together.
+    """
+    total = int((sizes * counts).sum())
+    if not total:
+        return np.zeros(len(sizes), np.int64)
+    free, best, least = int(sizes.max()), None, budget + 1
+    while least:
+        taken = fill_rest(sizes, counts, shares(sizes, counts, max(budget - free, 0)), budget)
+        left = budget - int((sizes * taken).sum())
+        if left < least:
+            best, least = taken, left
+        if free >= budget or 2 * free > MAX_FREE_WORDS:
+            break
+        free *= 2
+    return best
+
+
 def seeded_hash(doc_id: Column, text: Column, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), doc_id, F.xxhash64(text))
 
