@@ -49,6 +49,31 @@ def test_ids_of_texts_from_awkward_characters():
             encoder.encode(t) + np.array([7], encoder.kind).tobytes() for t in texts]
 
 
+def test_a_workers_next_task_goes_on_with_the_parts_it_knows(spark, monkeypatch):
+    path = word_vocabulary()
+
+    def known(batches):
+        for batch in batches:
+            before = len(TextEncoder.of(path).seen)
+            TextEncoder.of(path).encode_all(pa.array(["some words of a text"]), 7)
+            yield pa.RecordBatch.from_arrays([pa.array([os.getpid()]), pa.array([before])],
+                                             ["pid", "known"])
+
+    seen = {}
+    for _ in range(10):  # more tasks than workers
+        row = spark.range(1).coalesce(1).mapInArrow(known, "pid long, known long").first()
+        seen.setdefault(row["pid"], []).append(row["known"])
+    assert all(later > 0 for tasks in seen.values() for later in tasks[1:])
+    assert any(len(tasks) > 1 for tasks in seen.values())
+
+    # Past its limit, the encoder forgets all parts but those of the texts at hand.
+    monkeypatch.setattr("tractlens.llm.tokens.KEPT_BYTES", 1000)
+    encoder = TextEncoder(path)
+    for n in range(5):
+        encoder.encode_all(pa.array([" ".join(f"w{n}x{i}" for i in range(100))]), 7)
+        assert len(encoder.seen) < 250 and encoder.kept_bytes > 1000
+
+
 def plain_ids(docs, vocabulary, end):
     own = Tokenizer.from_file(vocabulary)
     return [(r["doc_id"], own.encode(r["text"] or "", add_special_tokens=False).ids + [end])

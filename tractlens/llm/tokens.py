@@ -8,17 +8,22 @@ that the worker has not seen yet, and Arrow puts the texts together again.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
+from itertools import islice
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-# With more parts than this, about 200 bytes each, a worker forgets those not in use.
-MAX_KEPT = 600_000
+# With more bytes than this in known parts, a worker forgets those not in use.
+KEPT_BYTES = 96 << 20
+# What a known part takes in memory beside its characters and ids, about.
+PART_BYTES = 180
 # Texts of about this many bytes are encoded at a time.
-SLICE_BYTES = 16 << 20
+SLICE_BYTES = 8 << 20
 # New parts that the tokenizer gets at a time; it slows down on very long texts.
 LEARNT_PARTS = 1000
 CLOSING_MARKS = ".,!?;:"
@@ -28,6 +33,10 @@ CLOSING_MARKS = ".,!?;:"
 ODD_SPACE = r"[\s\pZ\x0B\x1C-\x1F\x{85}]{2}|^[\s\pZ\x0B\x1C-\x1F\x{85}]|[\s\pZ\x0B\x1C-\x1F\x{85}]$"
 
 
+def part_size(part: tuple[str, bytes]) -> int:
+    return len(part[0]) + len(part[1]) + PART_BYTES
+
+
 class TextEncoder:
     """Encodes texts with a tokenizer file of the ``tokenizers`` library.
 
@@ -40,13 +49,19 @@ class TextEncoder:
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.seen: dict[str, bytes] = {}
+        self.kept_bytes = 0
 
     @classmethod
     def of(cls, path: str) -> TextEncoder:
-        """This process's encoder; a worker's next tasks go on with its parts."""
-        if getattr(cls, "latest", (None,))[0] != path:
-            cls.latest = path, cls(path)
-        return cls.latest[1]
+        """This process's encoder; a worker's next tasks go on with its parts.
+
+        Code that travels with a task is gone when the task ends, but modules
+        stay loaded, so the encoder is kept in a module of its own.
+        """
+        kept = vars(sys.modules.setdefault("kept_text_encoder", ModuleType("kept_text_encoder")))
+        if kept.get("path") != path:
+            kept.update(path=path, encoder=cls(path))
+        return kept["encoder"]
 
     def encode(self, text: str) -> bytes:
         """The ids of one text, by the tokenizer alone."""
@@ -82,8 +97,10 @@ class TextEncoder:
 
     def _ids_of(self, parts: list[str]) -> list[bytes]:
         """The ids of different parts, each starting with white space."""
-        if len(self.seen) > MAX_KEPT:
+        if self.kept_bytes > KEPT_BYTES:
             self.seen = {p: self.seen[p] for p in parts if p in self.seen}
+            self.kept_bytes = sum(map(part_size, self.seen.items()))
+        known = len(self.seen)
         new = [p for p in parts if p not in self.seen]
         # No token holds a letter and a mark after it, so "word," needs no look of its own.
         stems = [p.rstrip(CLOSING_MARKS) for p in new]
@@ -94,6 +111,7 @@ class TextEncoder:
         for part, stem in zip(new, stems):
             if part != stem:
                 self.seen[part] = self.seen[stem] + self._marks(part[len(stem):])
+        self.kept_bytes += sum(map(part_size, islice(self.seen.items(), known, None)))
         return [self.seen[p] for p in parts]
 
     def _marks(self, marks: str) -> bytes:
