@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Digits with at most one point, a sign and an exponent, white space around them.
+NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def normalized_columns(df: DataFrame) -> dict[str, str]:
     """Map each trimmed, lower-cased column name to the name as delivered."""
     out: dict[str, str] = {}
@@ -16,6 +20,15 @@ def normalized_columns(df: DataFrame) -> dict[str, str]:
     return out
 
 
+def number_text(col: Column) -> Column:
+    """The text if it writes a plain number, else null.
+
+    Spark's own casts would also read ``2.1d`` and ``0x1p3`` as numbers.
+    """
+    text = col.cast(T.StringType())
+    return F.when(text.rlike(NUMBER_TEXT), text)
+
+
 def conform(col: Column, source: T.DataType, target: T.DataType) -> Column:
     """Convert a raw value to a declared type; unusable values become null.
 
@@ -33,9 +46,7 @@ def conform(col: Column, source: T.DataType, target: T.DataType) -> Column:
     elif isinstance(source, (T.FloatType, T.DoubleType)):
         value = F.when(~F.isnan(col), col)
     else:  # text keeps all its digits on the way to an exact type
-        value = F.trim(col.cast(T.StringType())).try_cast(
-            T.DecimalType(38, 18) if exact else T.DoubleType())
-        value = value if exact else F.when(~F.isnan(value), value)
+        value = number_text(col).try_cast(T.DecimalType(38, 18) if exact else T.DoubleType())
     if isinstance(target, T.IntegralType) and not isinstance(source, (T.IntegralType,
                                                                       T.BooleanType)):
         value = value.try_cast(T.DecimalType(38, 0))
@@ -45,7 +56,7 @@ def conform(col: Column, source: T.DataType, target: T.DataType) -> Column:
 def overflows(col: Column, source: T.DataType, target: T.DecimalType) -> Column:
     """True when a present, numeric raw value does not fit ``target`` after rounding."""
     if isinstance(source, T.StringType):
-        num = F.trim(col).try_cast(T.DoubleType())
+        num = number_text(col).try_cast(T.DoubleType())
     else:
         num = col.cast(T.DoubleType())
     usable = num.isNotNull() & ~F.isnan(num)
@@ -65,9 +76,7 @@ def fips_number(col: Column) -> Column:
 
 def to_rate(col: Column, scale: int = 3, precision: int = 6) -> Column:
     """Trimmed text read as a number and rounded to ``scale`` places; bad text is null."""
-    num = F.trim(col.cast(T.StringType())).try_cast(T.DoubleType())
-    num = F.when(~F.isnan(num), num)
-    return num.try_cast(T.DecimalType(precision, scale))
+    return number_text(col).try_cast(T.DoubleType()).try_cast(T.DecimalType(precision, scale))
 
 
 def compose_fips(state: Column, county: Column) -> Column:

@@ -15,11 +15,14 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tractlens.plans import analysis, national, quality, questions, reports
+from tractlens.plans import (analysis, append, national, originations, quality, questions,
+                             reports)
 from tractlens.plans import warehouse as wh
 from tractlens.schemas import EXTRACT_COLUMNS, WAREHOUSE_TABLES
-from tractlens.session import materialize, shared_folder
+from tractlens.session import materialize, new_run_id, shared_folder
 from tractlens.sources import store
+from tractlens.sources.delinquency import county_rows
+from tractlens.sources.loans import one_per_record, with_origination
 from tractlens.sources.tables import RawTables
 from tractlens.sources.tables import input_inventory as _inventory
 from tractlens.streaming import ingest
@@ -114,17 +117,16 @@ def fact_loans_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def delinquency_extract_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of both wide series whose cleaned code is an in-scope county, still wide.
+    """County rows of both wide series whose cleaned code is in scope, still wide.
 
     Adds ``delinquency_type`` and the cleaned 5-digit ``fips``; month columns
     stay as delivered.
     """
-    from tractlens.sources.delinquency import with_fips
     w = workload(spark, folder)
     codes = w.county_keys.select(F.col("county_geoid").alias("fips"))
     frames = []
     for kind, name in [("30_89", "delinq_30_89_wide"), ("90_plus", "delinq_90_plus_wide")]:
-        frames.append(with_fips(w.raw(name)).join(codes, "fips", "left_semi")
+        frames.append(county_rows(w.raw(name)).join(codes, "fips", "left_semi")
                       .withColumn("delinquency_type", F.lit(kind)))
     return frames[0].unionByName(frames[1], allowMissingColumns=True)
 
@@ -182,6 +184,36 @@ def warehouse_build(spark: SparkSession, folder: str, scope: Scope = Scope()) ->
     return build_warehouse(workload(spark, folder, scope), warehouse_root(spark, folder, scope))
 
 
+def append_loan_release(w: Workload, root: str) -> DataFrame:
+    """Add the loans of a new release to the warehouse stored at ``root``; returns the loan fact.
+
+    ``w`` reads the release as its loan files. Stored dimension rows keep
+    their ids, new keys get the next ones, and only the new loans are written:
+    the stored fact's files stay as they are and are read along with the new
+    ones. Loans already stored are left alone, so a repeated append changes
+    nothing. Delinquency rows of new counties come with the next full build.
+    """
+    spark = w.spark
+    last = store.latest_run(spark, root)
+    if last is None:
+        raise FileNotFoundError(f"no warehouse to extend under {root}")
+    names = [n for n in WAREHOUSE_TABLES if n != "fact_delinquency"]
+    stored = store.read_tables(spark, root, names, last)
+    release = append.ReleaseTables(w, stored)
+    new_loans = release.fact_loans.join(stored["fact_loans"].select("loan_id"), "loan_id",
+                                        "left_anti").select(*stored["fact_loans"].columns)
+    tables = {**release.dimensions(), "fact_loans": new_loans,
+              "unmatched_lookups": quality.unmatched_lookups(release.resolved)}
+    run_id = new_run_id()
+    earlier = store.table_parts(spark, root, last)
+    parts = {"fact_loans": [*earlier.get("fact_loans", [last]), run_id],
+             "fact_delinquency": earlier.get("fact_delinquency", [last])}
+    store.write_tables(spark, root, tables, run_id, parts=parts)
+    written = store.read_tables(spark, root, ["fact_loans", "unmatched_lookups"], run_id)
+    _log_unmatched(w, written["unmatched_lookups"])
+    return written["fact_loans"]
+
+
 def warehouse_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every key, foreign-key, not-null and type violation of the built warehouse."""
     w = workload(spark, folder)
@@ -555,6 +587,42 @@ def approx_rate_median_by_state(spark: SparkSession, folder: str) -> DataFrame:
     return national.approx_rate_median_by_state(workload(spark, folder).national_doubles())
 
 
+def dated_loans(w: Workload) -> DataFrame:
+    """Loans of the whole country, one row each, with the month and county of their record."""
+    return with_origination(w.national, w.originations)
+
+
+def monthly_rate_vs_delinquency(spark: SparkSession, folder: str) -> DataFrame:
+    w = workload(spark, folder)
+    return originations.monthly_rate_vs_delinquency(
+        dated_loans(w), w.raw("delinq_30_89_wide"), w.raw("delinq_90_plus_wide"))
+
+
+def matched_rate_gap(spark: SparkSession, folder: str) -> DataFrame:
+    return originations.matched_rate_gap(dated_loans(workload(spark, folder)))
+
+
+def county_names_source(spark: SparkSession, folder: str) -> DataFrame:
+    """The county of each loan that lacks its state code, by its origination record."""
+    w = workload(spark, folder)
+    # Repeated rows are copies, so the few loans without a state are picked first.
+    unplaced = one_per_record(w.loaded.where(F.col("state_fips").isNull()))
+    return originations.loans_named_by_record(with_origination(unplaced, w.originations),
+                                              w.county_lookup)
+
+
+def tract_unexplained_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Where borrowers pay more or less than their own finances explain, per census tract."""
+    return national.tract_unexplained_rate(
+        materialize(national.finance_rows(workload(spark, folder).national)))
+
+
+def county_delinquency_vs_state(spark: SparkSession, folder: str) -> DataFrame:
+    w = workload(spark, folder)
+    return national.county_delinquency_vs_state({"30_89": w.raw("delinq_30_89_wide"),
+                                                 "90_plus": w.raw("delinq_90_plus_wide")})
+
+
 # Streaming ----------------------------------------------------------------------------
 
 def streaming_loan_scope_ingest(spark: SparkSession, folder: str, scope: Scope = Scope()

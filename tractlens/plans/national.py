@@ -11,10 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tractlens.operators.logistic import margin
+from tractlens.operators.ols import ols_fit
 from tractlens.operators.ttest import pooled_ttests
-from tractlens.plans.analysis import rate_ols
+from tractlens.plans.analysis import collect_coefficients, rate_ols
 from tractlens.plans.marts import model_rows
 from tractlens.plans.reports import COHORT_METRICS
+from tractlens.sources.delinquency import region_rates
+
+TRACT = ["state_fips", "county_fips", "tract_2020"]
+# What a borrower's own finances and the purchaser say about the rate.
+FINANCE_TERMS = {"Income ($K)": "income_annual / 1000", "LTV": "ltv", "DTI": "dti_cat",
+                 "Enterprise": "enterprise"}
 
 
 def metro_cohort_gaps(national: DataFrame, metro_lookup: DataFrame) -> DataFrame:
@@ -81,6 +89,64 @@ def state_rate_ols(national: DataFrame) -> DataFrame:
         "p_value")
 
 
+def finance_rows(national: DataFrame) -> DataFrame:
+    """Complete cases of the finance model: the tract, ``y`` (the rate) and a column per term."""
+    complete = national.dropna(subset=[*TRACT, "rate_orig", "income_annual", "ltv", "dti_cat",
+                                       "enterprise"])
+    return complete.select(*TRACT, F.col("rate_orig").cast("double").alias("y"), *(
+        F.expr(f"cast({term} as double)").alias(f"x{i}")
+        for i, term in enumerate(FINANCE_TERMS.values())))
+
+
+def tract_unexplained_rate(rows: DataFrame) -> DataFrame:
+    """Mean of what a national fit on borrowers' finances leaves unexplained, per tract.
+
+    ``rows`` are ``finance_rows``, read once for the fit and once for the
+    residuals, which go straight into each tract's mean and spread. Without a
+    unique fit there are no rows, and the reason is logged.
+    """
+    terms = [f"x{i}" for i in range(len(FINANCE_TERMS))]
+    found = collect_coefficients(ols_fit(rows, "y", terms, ["Intercept", *FINANCE_TERMS]))
+    if found is None:
+        rows, found = rows.limit(0), [0.0] * (len(terms) + 1)
+    residual = F.col("y") - margin(found[0], found[1:], terms)
+    spread = F.try_divide(F.stddev_samp(residual), F.sqrt(F.count(F.lit(1))))
+    return rows.groupBy(*TRACT).agg(
+        F.count(F.lit(1)).alias("loans"), F.avg("y").alias("avg_rate"),
+        F.avg(residual).alias("avg_residual"), spread.alias("std_error"))
+
+
+def county_delinquency_vs_state(series: dict[str, DataFrame]) -> DataFrame:
+    """Every rated county month beside its state's and the nation's rate of the same month.
+
+    ``series`` maps each delinquency type to its wide table. A county belongs
+    to the state whose code is its own without the last three digits.
+    """
+    found = []
+    for kind, wide in series.items():
+        rates = {level: region_rates(wide, name).withColumnRenamed("rate", f"{level}_rate")
+                 for level, name in (("county", "County"), ("state", "State"))}
+        nation = region_rates(wide.where(F.trim("fips_code") == "-----"), "National").select(
+            "year_month", F.col("rate").alias("national_rate"))
+        counties = (rates["county"].where(F.col("fips").isNotNull())
+                    .withColumnRenamed("fips", "county_code")
+                    .withColumn("fips", F.expr("county_code div 1000")))
+        found.append(counties.join(rates["state"], ["fips", "year_month"], "left")
+                     .join(nation, "year_month", "left")
+                     .withColumn("delinquency_type", F.lit(kind)))
+    both = found[0]
+    for other in found[1:]:
+        both = both.unionByName(other)
+
+    def gap(level: str) -> F.Column:
+        return (F.col("county_rate") - F.col(level)).cast("decimal(7,3)")
+
+    return both.select(
+        "delinquency_type", F.col("county_code").cast("int").alias("county_code"), "year_month",
+        "county_rate", "state_rate", "national_rate", gap("state_rate").alias("gap_to_state"),
+        gap("national_rate").alias("gap_to_nation"))
+
+
 def approx_rate_percentiles_by_cohort(mart: DataFrame,
                                       ps=(0.1, 0.25, 0.5, 0.75, 0.9),
                                       accuracy: int = 10_000) -> DataFrame:

@@ -13,8 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tractlens.functions.columns import (compose_fips, conform, normalized_columns, overflows,
-                                         to_rate)
+from tractlens.functions.columns import (compose_fips, conform, normalized_columns, number_text,
+                                         overflows, to_rate)
 from tractlens.schemas import (FOREIGN_KEYS, LOAN_COLUMNS, LOAN_TYPES, NAME_LIMITS, NATURAL_KEYS,
                                PRIMARY_KEYS, REQUIRED_COLUMNS, TRACT_ATTRS)
 from tractlens.sources.delinquency import rated_month_count, with_fips
@@ -300,7 +300,7 @@ def validation_report(warehouse: Mapping[str, DataFrame], in_scope_raw: DataFram
                              F.lit("overflow").alias("check"), "column_name",
                              F.col("tract_id").cast("string").alias("key_value")))
     # Delinquency rates left null because the cell's number did not fit.
-    cell = F.trim(F.col("cell")).try_cast("double")
+    cell = number_text(F.col("cell")).try_cast("double")
     bad = delinquency_cells.where(cell.isNotNull() & ~F.isnan(cell)
                                   & to_rate(F.col("cell")).isNull())
     frames.append(_violations(bad, "fact_delinquency", "overflow", "delinquency_rate",

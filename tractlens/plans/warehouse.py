@@ -15,7 +15,7 @@ from tractlens.functions.columns import compose_fips, to_rate
 from tractlens.operators.keys import number_rows
 from tractlens.schemas import (DELINQUENCY_TYPES, EXTRACT_COLUMNS, LOAN_MEASURES,
                                PROFILE_ATTRS, TRACT_ATTRS)
-from tractlens.sources.delinquency import month_columns, with_fips
+from tractlens.sources.delinquency import county_rows, month_columns
 
 
 def loan_extract(loans: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ def delinquency_cells(wide: DataFrame, counties: DataFrame, kind: str) -> DataFr
     text of the month cell.
     """
     months = month_columns(wide)
-    keyed = with_fips(wide).join(
+    keyed = county_rows(wide).join(
         counties.select(F.col("county_geoid").alias("fips"), "county_id"), "fips", "inner")
     labels = [f"{y:04d}_{m:02d}" for _, y, m in months]
     stacked = keyed.select(

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tractlens.functions.columns import fips_number
+from tractlens.functions.columns import fips_number, number_text, to_rate
 
 _MONTH = re.compile(r"^m(\d{4})_(\d{2})$")
 
@@ -31,11 +31,15 @@ def with_fips(wide: DataFrame) -> DataFrame:
     return wide.withColumn("fips", fips_number(F.col("fips_code")))
 
 
+def county_rows(wide: DataFrame) -> DataFrame:
+    """The counties' rows with ``fips``. State, metro and national rows go, whatever their code."""
+    return with_fips(wide.where(F.trim("region_type") == "County"))
+
+
 def rated_month_count(wide: DataFrame) -> F.Column:
     """Number of month cells of a row that hold a number."""
     cells = [
-        F.when(F.trim(F.col(f"`{name}`")).try_cast("double").isNotNull()
-               & ~F.isnan(F.trim(F.col(f"`{name}`")).try_cast("double")), 1).otherwise(0)
+        F.when(number_text(F.col(f"`{name}`")).isNotNull(), 1).otherwise(0)
         for name, _, _ in month_columns(wide)
     ]
     if not cells:
@@ -44,3 +48,19 @@ def rated_month_count(wide: DataFrame) -> F.Column:
     for c in cells[1:]:
         total = total + c
     return total.cast("bigint")
+
+
+def region_rates(wide: DataFrame, region_type: str) -> DataFrame:
+    """``fips``, ``year_month`` and ``rate`` of every region of a type, rated months only.
+
+    A region delivered twice counts once. The nation's code is not a number,
+    so its ``fips`` is null.
+    """
+    months = {name: f"{year:04d}-{month:02d}-01" for name, year, month in month_columns(wide)}
+    rows = with_fips(wide.where(F.trim("region_type") == region_type)).dropDuplicates(["fips"])
+    return (rows.select("fips", *(F.col(f"`{name}`").cast("string").alias(month)
+                                  for name, month in months.items()))
+            .unpivot("fips", list(months.values()), "month", "cell")
+            .select("fips", F.col("month").cast("date").alias("year_month"),
+                    to_rate(F.col("cell")).alias("rate"))
+            .where(F.col("rate").isNotNull()))

@@ -55,3 +55,21 @@ def one_per_record(loans: DataFrame) -> DataFrame:
     many times never concentrates in one shuffle partition.
     """
     return loans.dropDuplicates(["enterprise", "record_num_sf_ctf"])
+
+
+def originations(records: DataFrame) -> DataFrame:
+    """One row per loan with a record: its ``month`` (the first day) and ``county_geoid``."""
+    return one_per_record(records.select(
+        F.col("enterprise").cast("int").alias("enterprise"),
+        F.col("record_num_sf_ctf").cast("long").alias("record_num_sf_ctf"),
+        F.trunc(F.col("origination_month").cast("date"), "month").alias("month"),
+        F.col("county_geoid").cast("int").alias("county_geoid")))
+
+
+def with_origination(loans: DataFrame, records: DataFrame) -> DataFrame:
+    """Loans, one row each, with the month and county of their record; null without one.
+
+    Both sides are dealt out by the loan's key alone, so removing repeats and
+    joining need one shuffle each.
+    """
+    return loans.join(records, ["enterprise", "record_num_sf_ctf"], "left")

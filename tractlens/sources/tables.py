@@ -19,28 +19,31 @@ RAW_TABLES = [
 class RawTables:
     """Paths of the raw inputs: one Parquet table (file or folder) per input.
 
-    ``loan_files`` maps each loan file name to its path; the other fields are
-    the two wide delinquency series and the two geography lookups.
+    The two loan files, the two wide delinquency series and the two geography
+    lookups, and the loans' origination records for the jobs that need months.
+    A loan file that was not delivered is None.
     """
 
-    ent1_loans: str
-    ent2_loans: str
+    ent1_loans: str | None
+    ent2_loans: str | None
     delinq_30_89_wide: str
     delinq_90_plus_wide: str
     county_lookup: str
     metro_lookup: str
+    loan_originations: str | None = None
 
     @classmethod
     def in_folder(cls, folder: str, suffix: str = ".parquet") -> "RawTables":
         """Tables stored as ``<folder>/<name><suffix>``."""
         folder = folder.rstrip("/")
-        return cls(**{name: f"{folder}/{name}{suffix}" for name in RAW_TABLES})
+        return cls(**{name: f"{folder}/{name}{suffix}" for name in
+                      [*RAW_TABLES, "loan_originations"]})
 
     def path(self, name: str) -> str:
         return getattr(self, name)
 
     def loan_paths(self) -> list[str]:
-        return [self.ent1_loans, self.ent2_loans]
+        return [path for path in (self.ent1_loans, self.ent2_loans) if path]
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:

@@ -24,7 +24,7 @@ from tractlens.session import new_run_id
 
 # Version of the streaming logic; a change of output rules starts new state
 # instead of resuming from checkpoints written under the old rules.
-LOGIC_VERSION = 3
+LOGIC_VERSION = 4
 
 
 def stream_root(base: str, job: str, inputs: Sequence[str]) -> str:

@@ -162,7 +162,8 @@ class Workload:
                                         "90_plus"))
 
     def raw_loan_files(self) -> dict[str, DataFrame]:
-        return {name: self.raw(name) for name in ("ent1_loans", "ent2_loans")}
+        return {name: self.raw(name) for name in ("ent1_loans", "ent2_loans")
+                if self.tables.path(name)}
 
     def in_scope_raw(self) -> DataFrame:
         """In-scope rows of both loan files with their values as delivered.
@@ -197,6 +198,10 @@ class Workload:
     def model_rows(self) -> DataFrame:
         return marts.model_rows(self.loan_mart)
 
+    @cached_property
+    def originations(self) -> DataFrame:
+        return loan_source.originations(self.raw("loan_originations"))
+
     def national_doubles(self) -> DataFrame:
         """National loans with decimal measures as doubles."""
         return marts.as_doubles(self.national)
