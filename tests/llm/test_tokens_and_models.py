@@ -61,7 +61,7 @@ def test_a_workers_next_task_goes_on_with_the_parts_it_knows(spark, monkeypatch)
 
     seen = {}
     for _ in range(10):  # more tasks than workers
-        row = spark.range(1).coalesce(1).mapInArrow(known, "pid long, known long").first()
+        row = spark.range(1).coalesce(1).mapInArrow(known, "pid long, known long").collect()[0]
         seen.setdefault(row["pid"], []).append(row["known"])
     assert all(later > 0 for tasks in seen.values() for later in tasks[1:])
     assert any(len(tasks) > 1 for tasks in seen.values())
