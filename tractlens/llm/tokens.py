@@ -137,6 +137,8 @@ def encode_batch(batch: pa.RecordBatch, path: str, end_id: int) -> Iterator[tupl
     for start, stop in zip(starts, [*starts[1:], len(batch)]):
         part = batch.slice(start, stop - start)
         yield part.column(0), encoder.encode_all(part.column(1), end_id)
+        # Idle workers live on beside the tasks of later stages.
+        pa.default_memory_pool().release_unused()
 
 
 def id_type(path: str) -> str:
