@@ -19,11 +19,11 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # With more bytes than this in known parts, a worker forgets those not in use.
-KEPT_BYTES = 96 << 20
+KEPT_BYTES = 48 << 20
 # What a known part takes in memory beside its characters and ids, about.
 PART_BYTES = 180
 # Texts of about this many bytes are encoded at a time.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 # New parts that the tokenizer gets at a time; it slows down on very long texts.
 LEARNT_PARTS = 1000
 CLOSING_MARKS = ".,!?;:"
