@@ -21,6 +21,7 @@ from tractlens.plans import warehouse as wh
 from tractlens.schemas import EXTRACT_COLUMNS, WAREHOUSE_TABLES
 from tractlens.session import materialize, new_run_id, shared_folder
 from tractlens.sources import store
+from tractlens.sources.csv_io import export_tables
 from tractlens.sources.delinquency import county_rows
 from tractlens.sources.loans import one_per_record, with_origination
 from tractlens.sources.tables import RawTables
@@ -176,6 +177,7 @@ def build_warehouse(w: Workload, root: str, run_id: str | None = None) -> DataFr
 def warehouse_root(spark: SparkSession, folder: str, scope: Scope = Scope()) -> str:
     """Store of the warehouse built from one input folder and scope."""
     key = f"{folder.rstrip('/')}|{scope.state_fips}|{scope.cbsa_metro_code}"
+    key += "|others" if scope.other_metros else ""
     return f"{shared_folder(spark)}/warehouse/{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
@@ -214,6 +216,18 @@ def append_loan_release(w: Workload, root: str) -> DataFrame:
     return written["fact_loans"]
 
 
+def csv_warehouse_build(spark: SparkSession, folder: str, scope: Scope = Scope()) -> DataFrame:
+    """Build the warehouse from CSV files and export its tables as CSV.
+
+    ``folder`` holds the six inputs as ``<name>.csv``. The export lies below
+    ``csv`` in the store of the warehouse and replaces the one before it.
+    """
+    root = warehouse_root(spark, folder, scope)
+    report = build_warehouse(Workload(spark, RawTables.in_folder(folder, ".csv"), scope), root)
+    export_tables(spark, f"{root}/csv", store.read_tables(spark, root, WAREHOUSE_TABLES))
+    return report
+
+
 def warehouse_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every key, foreign-key, not-null and type violation of the built warehouse."""
     w = workload(spark, folder)
@@ -329,6 +343,19 @@ def business_questions_run(spark: SparkSession, folder: str) -> DataFrame:
     return answer_questions(spark, tables, f"{shared_folder(spark)}/business_questions")
 
 
+def scope_comparison(spark: SparkSession, folder: str, metro: Scope = Scope(),
+                     rest: Scope = Scope(other_metros=True)) -> DataFrame:
+    """The twelve answers for two scopes side by side, by default a metro area and the rest of
+    its state. Loans in metro areas without a name count as well."""
+    tables = {}
+    for name, scope in (("metro", metro), ("rest", rest)):
+        w = workload(spark, folder, scope)
+        tables[name] = {**w.warehouse_tables(),
+                        "fact_loans": materialize(wh.fact_loans(w.resolved, named_metros=False)),
+                        "fact_delinquency": materialize(w.fact_delinquency)}
+    return questions.compare_answers(tables)
+
+
 # Reports ------------------------------------------------------------------------
 
 def overview_kpis(spark: SparkSession, folder: str) -> DataFrame:
@@ -394,6 +421,17 @@ def delinquency_year_over_year(spark: SparkSession, folder: str) -> DataFrame:
     return reports.delinquency_year_over_year(workload(spark, folder).delinquency_mart)
 
 
+def dashboard_value_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """The texts on the dashboard's cards and bars."""
+    mart = materialize(workload(spark, folder).loan_mart)
+    return reports.dashboard_value_labels(reports.overview_kpis(mart), reports.cohort_means(mart))
+
+
+def dti_code_99_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """What changes when DTI code 99, not available, counts as missing."""
+    return analysis.dti_code_effect(materialize(workload(spark, folder).loan_mart))
+
+
 def enterprise_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return reports.enterprise_comparison(workload(spark, folder).loan_mart)
 

@@ -16,6 +16,8 @@ from tractlens.functions.stats import student_t_two_sided_p
 from tractlens.operators.aggregates import exact_percentiles
 from tractlens.operators.logistic import fit_logistic, margin
 from tractlens.operators.ols import ols_fit
+from tractlens.operators.ttest import pooled_ttests
+from tractlens.plans import marts
 from tractlens.plans.marts import FEATURES, TERM_NAMES
 from tractlens.session import materialize
 
@@ -147,6 +149,34 @@ class HighRateModel:
             rows, "rank int, term string, coefficient double, abs_coefficient double")
 
 
+def dti_statistics(mart: DataFrame) -> DataFrame:
+    """``analysis``, ``statistic`` and ``value`` of everything that depends on the DTI category."""
+    names = ["n0", "n1", "mean0", "mean1", "difference", "t_statistic", "p_value"]
+    test = pooled_ttests(mart, "area_concentrated_poverty", ["dti_cat"]).select(
+        *(F.col(n).cast("double").alias(n) for n in names))
+    terms = fitted_terms(rate_ols(marts.model_rows(mart)))
+    return (test.unpivot([], names, "statistic", "value").withColumn("analysis", F.lit("dti_ttest"))
+            .unionByName(terms.select(F.col("term").alias("statistic"),
+                                      F.col("coefficient").alias("value"),
+                                      F.lit("rate_regression").alias("analysis"))))
+
+
+def dti_code_effect(mart: DataFrame, code: int = 99) -> DataFrame:
+    """The same statistics with a DTI code as the number it is, and as a missing value.
+
+    A statistic that neither way gives, as without a unique fit, is listed with nulls.
+    """
+    missing = mart.withColumn("dti_cat", F.when(F.col("dti_cat") != code, F.col("dti_cat")))
+    wanted = mart.sparkSession.createDataFrame(
+        [("dti_ttest", n) for n in ("n0", "n1", "mean0", "mean1", "difference", "t_statistic",
+                                    "p_value")] + [("rate_regression", t) for t in TERM_NAMES],
+        "analysis string, statistic string")
+    for name, rows in (("as_coded", mart), ("as_missing", missing)):
+        found = dti_statistics(rows).withColumnRenamed("value", name)
+        wanted = wanted.join(found, ["analysis", "statistic"], "left")
+    return wanted.select("analysis", "statistic", "as_coded", "as_missing")
+
+
 def pearson_test(df: DataFrame, x: str, y: str) -> DataFrame:
     """Unweighted Pearson r across rows with its two-sided p-value (n - 2 df)."""
     stats = df.agg(F.count(F.lit(1)).alias("n_counties"),

@@ -193,3 +193,39 @@ def _facts_sql(body: str) -> str:
 RACE_MIX_BY_TRACT_SQL = _facts_sql("""
 SELECT tract_2020, race1_borr, count(*)::BIGINT AS total_loans FROM facts GROUP BY ALL
 """)
+
+
+def long_answers(w: Warehouse) -> DataFrame:
+    """All answers as ``question``, ``key_1``, ``key_2``, ``measure`` and ``value``.
+
+    An answer's measures are its totals and averages; its other columns are keys.
+    """
+    found = []
+    for name, question in QUESTIONS.items():
+        answer = question(w)
+        measures = [c for c in answer.columns if c.startswith(("total_", "avg_"))]
+        keys = [F.col(c).cast("string") for c in answer.columns if c not in measures]
+        keys += [F.lit(None).cast("string")] * (2 - len(keys))
+        found.append(answer.select(
+            F.lit(name).alias("question"), keys[0].alias("key_1"), keys[1].alias("key_2"),
+            F.explode(F.array(*(F.struct(F.lit(m).alias("measure"),
+                                         F.col(m).cast("double").alias("value"))
+                                for m in measures))).alias("answer"))
+                     .select("question", "key_1", "key_2", "answer.*"))
+    out = found[0]
+    for df in found[1:]:
+        out = out.union(df)
+    return out
+
+
+def compare_answers(scopes: Mapping[str, Warehouse]) -> DataFrame:
+    """The answers of several warehouses side by side, one column for each.
+
+    A group is listed if any of them has it. Grouping takes null keys as equal.
+    """
+    sides = [long_answers(w).withColumn("scope", F.lit(name)) for name, w in scopes.items()]
+    both = sides[0]
+    for side in sides[1:]:
+        both = both.union(side)
+    return both.groupBy("question", "key_1", "key_2", "measure").agg(*(
+        F.max(F.when(F.col("scope") == name, F.col("value"))).alias(name) for name in scopes))

@@ -12,9 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tractlens.functions.columns import fixed, mean_double, scientific, significance_stars
+from tractlens.functions.columns import (fixed, mean_double, scientific, significance_stars,
+                                         thousands)
 from tractlens.operators.aggregates import equal_width_bins, exact_percentiles, pivot_mean
 from tractlens.operators.ttest import pooled_ttests
+from tractlens.schemas import COHORT_LABELS
 
 COHORT_METRICS = ["rate_orig", "ltv", "dti_cat", "income_annual"]
 # Display names of the four compared metrics.
@@ -89,6 +91,30 @@ def cohort_significance(tests: DataFrame) -> DataFrame:
     )
 
 
+def dashboard_value_labels(kpis: DataFrame, means: DataFrame) -> DataFrame:
+    """Texts of the four overview cards and of the bars that compare the cohorts.
+
+    ``kpis`` and ``means`` are ``overview_kpis`` and ``cohort_means``. There are
+    always four cards and eight bars; a bar without a mean has a null text.
+    """
+    cards = {"Total Loans": thousands(F.col("total_loans")),
+             "Census Tracts": thousands(F.col("tract_codes")),
+             "Counties": F.col("counties").cast("string"),
+             "Underserved Tracts": F.col("underserved_tract_codes").cast("string")}
+    texts = F.array(*(F.struct(F.lit("card").alias("panel"), F.lit(label).alias("label"),
+                               F.lit(None).cast("string").alias("cohort"), text.alias("text"))
+                      for label, text in cards.items()))
+    bars = kpis.select(F.explode(F.array(*(
+        F.struct(F.lit(cohort).alias("underserved"), F.lit(metric).alias("metric"),
+                 F.lit(label).alias("label"))
+        for cohort in COHORT_LABELS.values() for metric, label in METRIC_LABELS.items())))
+        .alias("bar")).select("bar.*").join(means, ["underserved", "metric"], "left")
+    text = F.when(F.col("metric") == "income_annual", thousands(F.col("mean"), unit="$")).otherwise(
+        fixed(F.col("mean"), 2))
+    return kpis.select(F.explode(texts).alias("card")).select("card.*").union(
+        bars.select(F.lit("bar"), "label", "underserved", text))
+
+
 def county_options(delinquency_mart: DataFrame) -> DataFrame:
     """Sorted county names that have 90+ day rows."""
     return (delinquency_mart.where((F.col("delinquency_type") == "90_plus")

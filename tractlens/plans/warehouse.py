@@ -143,14 +143,16 @@ def resolved_loans(loans: DataFrame, enterprises: DataFrame, borrowers: DataFram
     return out
 
 
-def fact_loans(resolved: DataFrame) -> DataFrame:
+def fact_loans(resolved: DataFrame, named_metros: bool = True) -> DataFrame:
     """Loans whose four dimension ids all resolved, with the eight measures.
 
-    loan_id = enterprise * 10^12 + record number, unique per loan.
+    loan_id = enterprise * 10^12 + record number, unique per loan. Without
+    ``named_metros``, loans in a metro area without a name stay, their id null.
     """
     return (resolved
             .where(F.col("enterprise_id").isNotNull() & F.col("borrower_id").isNotNull()
-                   & F.col("tract_id").isNotNull() & F.col("cbsa_id").isNotNull())
+                   & F.col("tract_id").isNotNull()
+                   & (F.col("cbsa_id").isNotNull() | F.lit(not named_metros)))
             .select((F.col("enterprise").cast("long") * 1_000_000_000_000
                      + F.col("record_num_sf_ctf")).alias("loan_id"),
                     "borrower_id", "tract_id", "cbsa_id", "enterprise_id", *LOAN_MEASURES))

@@ -34,7 +34,7 @@ def load_loans(spark: SparkSession, paths: list[str]) -> DataFrame:
 
     One output row per input row; repeated deliveries are kept here.
     """
-    frames = [type_loans(read_table(spark, p)) for p in paths]
+    frames = [type_loans(read_table(spark, p, line_breaks=False)) for p in paths]
     out = frames[0]
     for df in frames[1:]:
         out = out.unionByName(df)

@@ -46,9 +46,9 @@ class RawTables:
         return [path for path in (self.ent1_loans, self.ent2_loans) if path]
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame:
+def read_table(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     """Read one input: headered CSV if the path ends in ``.csv``, else Parquet."""
-    return read_csv_table(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    return read_csv_table(spark, path, line_breaks) if path.endswith(".csv") else spark.read.parquet(path)
 
 
 def input_inventory(spark: SparkSession, tables: RawTables) -> DataFrame:

@@ -13,7 +13,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tractlens.plans import marts, warehouse
@@ -25,10 +25,19 @@ from tractlens.sources.tables import RawTables, read_table
 
 @dataclass(frozen=True)
 class Scope:
-    """Geographic scope of the warehouse: one state and one metro area."""
+    """Geographic scope of the warehouse: one state and one metro area.
+
+    With ``other_metros`` it is the rest of the state: every other metro code.
+    """
 
     state_fips: int = 17
     cbsa_metro_code: int = 16980
+    other_metros: bool = False
+
+    def holds(self, state: Column, metro: Column) -> Column:
+        """Whether codes are in scope; a null in either is not."""
+        inside = metro != self.cbsa_metro_code if self.other_metros else metro == self.cbsa_metro_code
+        return (state == self.state_fips) & inside
 
 
 class WarehouseTables(Mapping):
@@ -81,8 +90,7 @@ class Workload:
     @cached_property
     def in_scope(self) -> DataFrame:
         """In-scope loans with all 24 loaded columns, one row per loan."""
-        scoped = loan_source.in_scope(self.loaded, self.scope.state_fips,
-                                      self.scope.cbsa_metro_code)
+        scoped = self.loaded.where(self.scope.holds(F.col("state_fips"), F.col("cbsa_metro_code")))
         # Every dimension, fact and mart derives from these rows: write them
         # once so the national files are scanned a single time per job.
         return materialize(loan_source.one_per_record(scoped))
@@ -94,8 +102,7 @@ class Workload:
         Repeated deliveries add no code, so this reads three columns and
         needs no dedupe.
         """
-        scoped = loan_source.in_scope(self.loaded, self.scope.state_fips,
-                                      self.scope.cbsa_metro_code)
+        scoped = self.loaded.where(self.scope.holds(F.col("state_fips"), F.col("cbsa_metro_code")))
         return materialize(scoped.select("state_fips", "county_fips", "cbsa_metro_code").distinct())
 
     @cached_property
@@ -175,9 +182,8 @@ class Workload:
         for df in self.raw_loan_files().values():
             names = loan_source.normalized_columns(df)
             renamed = df.select(*[F.col(f"`{src}`").alias(norm) for norm, src in names.items()])
-            frames.append(renamed.where(
-                (F.col("state_fips").cast("double") == self.scope.state_fips)
-                & (F.col("cbsa_metro_code").cast("double") == self.scope.cbsa_metro_code)))
+            frames.append(renamed.where(self.scope.holds(
+                F.col("state_fips").cast("double"), F.col("cbsa_metro_code").cast("double"))))
         out = frames[0]
         for df in frames[1:]:
             out = out.unionByName(df, allowMissingColumns=True)
