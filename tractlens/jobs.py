@@ -81,7 +81,13 @@ def dim_state_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_cbsa_build(spark: SparkSession, folder: str) -> DataFrame:
-    return workload(spark, folder).dim_cbsa
+    """Metro areas of the in-scope loans; codes without a name are left out, and logged."""
+    w = workload(spark, folder)
+    unnamed = w.area_codes.select("cbsa_metro_code").distinct().join(w.dim_cbsa, "cbsa_metro_code",
+                                                                     "left_anti")
+    for r in unnamed.where(F.col("cbsa_metro_code").isNotNull()).collect():
+        log.warning("metro code %d is not in the lookup and left out of dim_cbsa", r[0])
+    return w.dim_cbsa
 
 
 def dim_enterprise_build(spark: SparkSession, folder: str) -> DataFrame:
