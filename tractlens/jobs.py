@@ -286,10 +286,7 @@ def duplicate_loan_records(spark: SparkSession, folder: str, scope: Scope = Scop
     w = workload(spark, folder, scope)
     files = list(w.raw_loan_files().values())
     report = materialize(quality.duplicate_records(files, scope.state_fips, scope.cbsa_metro_code))
-    keys = report.select("enterprise", "record_num_sf_ctf")
-    copies = []
-    for df in files:
-        copies.append(df.join(keys, ["enterprise", "record_num_sf_ctf"], "left_semi"))
+    copies = [quality.rows_of_records(df, report) for df in files]
     quarantined = copies[0].unionByName(copies[1], allowMissingColumns=True)
     store.write_tables(spark, f"{shared_folder(spark)}/quarantine/duplicate_loan_records",
                        {"repeated_rows": quarantined, "report": report})

@@ -43,20 +43,18 @@ def null_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union(frames)
 
 
-def _key_rows(df: DataFrame, table: str, cols: Sequence[str]) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("key_columns"),
-                     key_text(cols).alias("key_value"))
-
-
 def repeated_keys(keyed: Sequence[tuple[DataFrame, str, Sequence[str]]]) -> DataFrame:
-    """Key values held by more than one row, for many (table, key) pairs at once.
+    """Key values held by more than one row, for many (table, key) pairs.
 
-    The key values of every table are stacked and counted in one aggregate
-    (one shuffle for all checks, combined map-side). Null counts like any value.
+    Keys are counted in their own types, combined map-side; only those found
+    more than once are written as text. Null counts like any value.
     """
-    rows = _union([_key_rows(df, t, cols) for df, t, cols in keyed])
-    return (rows.groupBy("table_name", "key_columns", "key_value")
-            .agg(F.count(F.lit(1)).alias("occurrences")).where(F.col("occurrences") > 1))
+    return _union([
+        df.groupBy(*cols).agg(F.count(F.lit(1)).alias("occurrences"))
+        .where(F.col("occurrences") > 1)
+        .select(F.lit(table).alias("table_name"), F.lit(",".join(cols)).alias("key_columns"),
+                key_text(cols).alias("key_value"), "occurrences")
+        for df, table, cols in keyed])
 
 
 def _warehouse_keys(warehouse: Mapping[str, DataFrame]):
@@ -174,6 +172,20 @@ def duplicate_records(raw_files: Sequence[DataFrame], state_fips: int,
             .where(F.col("occurrences") > 1))
 
 
+def rows_of_records(raw: DataFrame, records: DataFrame) -> DataFrame:
+    """The raw rows of the given records, found by header name and type as the loan load does.
+
+    ``records`` has ``enterprise`` and ``record_num_sf_ctf``; null equals null.
+    """
+    names = normalized_columns(raw)
+    wanted = records.select(F.col("enterprise").alias("_ent"),
+                            F.col("record_num_sf_ctf").alias("_rec"))
+    return raw.join(
+        wanted, F.col(f"`{names['enterprise']}`").cast("int").eqNullSafe(F.col("_ent"))
+        & F.col(f"`{names['record_num_sf_ctf']}`").cast("bigint").eqNullSafe(F.col("_rec")),
+        "left_semi")
+
+
 def tract_attribute_conflicts(sets: DataFrame) -> DataFrame:
     """Tracts with two or more attribute combinations, and the one kept."""
     return (sets.where(F.col("combinations") >= 2)
@@ -238,8 +250,8 @@ def validation_report(warehouse: Mapping[str, DataFrame], in_scope_raw: DataFram
 
     ``in_scope_raw`` holds the in-scope loans with their untyped values and
     ``delinquency_cells`` the raw month cells of the delinquency fact; both
-    tell a value made null by overflow from one that was missing. All key
-    checks share one aggregate and all foreign keys one anti-join; the other
+    tell a value made null by overflow from one that was missing. Each key
+    takes one aggregate and all foreign keys share one anti-join; the other
     checks are narrow scans.
     """
     keyed = _warehouse_keys(warehouse)
