@@ -5,6 +5,7 @@ import os
 import random
 import re
 import tempfile
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -172,8 +173,9 @@ def test_mix_meets_its_targets(spark, odd_docs, no_docs, sf01):
 def test_rules_fit_as_regular_expressions_do():
     rng = np.random.default_rng(3)
     rules = [UrlRule("block", "".join(rng.choice(list("ab*."), rng.integers(1, 5))),
-                     "/" + "".join(rng.choice(list("ab*/"), rng.integers(0, 5)))) for _ in range(60)]
-    urls = ["".join(rng.choice(list("ab./é"), rng.integers(0, 14))) for _ in range(400)]
+                     "/" + "".join(rng.choice(list("ab*/é"), rng.integers(0, 5))))
+             for _ in range(60)]
+    urls = ["".join(rng.choice(list("ab./éü"), rng.integers(0, 14))) for _ in range(400)]
     got = RuleAutomaton(tuple(rules)).fits(urls)
 
     def pattern(rule):
@@ -184,6 +186,16 @@ def test_rules_fit_as_regular_expressions_do():
     assert (got == want).all() and want.any()
 
 
+def test_one_very_long_url_among_many_takes_little_memory():
+    urls = ["a.b/x"] * 10_000 + ["a.b/" + "c" * 200_000 + "x"]
+    tracemalloc.start()
+    got = RuleAutomaton((UrlRule("block", "b", "/*x"), UrlRule("block", "b", "/c"))).fits(urls)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert got[:, 0].all() and got[:, 1].tolist() == [False] * 10_000 + [True]
+    assert peak < 100e6
+
+
 def test_longest_rule_decides(spark):
     urls = {
         "https://a.Example.org/es/1?x": ("a.example.org", "/es/1", "example.org/es/", "block"),

@@ -46,7 +46,8 @@ PAGE_GLOBS = tuple(UrlRule(BLOCK, "*", path) for path in (
     "/*login", "/*signup", "/*cart/", "/*checkout", "/*search/", "/*/feed", "/wp-admin/",
     "/*.xml", "/*.json", "/*.zip", "/*.pdf"))
 
-OTHER = 128  # the class of all characters beyond ASCII
+OTHER = 128  # the class of all characters that no rule names and that are beyond ASCII
+SLICE_CELLS = 1 << 24  # characters that are laid out side by side at a time
 
 
 class RuleAutomaton:
@@ -60,9 +61,12 @@ class RuleAutomaton:
                 host_size = len(text) - len(rule.path)
                 steps += [(c, i < host_size, i == 0) for i, c in enumerate(text)]
                 self.ends.append(len(steps) - 1)
+        # Characters beyond ASCII that rules name get classes after OTHER.
+        self.named = np.array(sorted({ord(c) for c, _, _ in steps if ord(c) >= OTHER}), np.uint32)
+        classes = OTHER + 1 + len(self.named)
         self.width = len(steps) // 64 + 1
-        self.keep = np.zeros((OTHER + 1, self.width), np.uint64)
-        self.stay = np.zeros((OTHER + 1, self.width), np.uint64)
+        self.keep = np.zeros((classes, self.width), np.uint64)
+        self.stay = np.zeros((classes, self.width), np.uint64)
         self.free = np.zeros(self.width, np.uint64)  # a wildcard may also stand for nothing
         self.first = np.zeros(self.width, np.uint64)
         for at, (char, in_host, first) in enumerate(steps):
@@ -71,10 +75,20 @@ class RuleAutomaton:
                 self.first[word] |= bit
             if char == "*":
                 self.free[word] |= bit
-                chars = [c for c in range(OTHER + 1) if not (in_host and c == ord("/"))]
+                chars = [c for c in range(classes) if not (in_host and c == ord("/"))]
                 self.stay[chars, word] |= bit
             else:
-                self.keep[min(ord(char), OTHER), word] |= bit
+                self.keep[self._classes(char)[0], word] |= bit
+
+    def _classes(self, text: str) -> np.ndarray:
+        """The class of each character: an ASCII one stands for itself."""
+        codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+        out = np.minimum(codes, OTHER).astype(np.uint16)
+        if len(self.named) and (out == OTHER).any():
+            at = np.minimum(np.searchsorted(self.named, codes), len(self.named) - 1)
+            known = self.named[at] == codes
+            out[known] = OTHER + 1 + at[known]
+        return out
 
     @staticmethod
     def _shift(bits: np.ndarray) -> np.ndarray:
@@ -92,14 +106,26 @@ class RuleAutomaton:
             ready = ready | (self._shift(entered) & ~self.first)
 
     def fits(self, urls: list[str]) -> np.ndarray:
-        """For each URL and rule: whether the URL starts with what the rule says."""
-        chars = [np.minimum(np.frombuffer(u.encode("utf-32-le", "replace"), np.uint32), OTHER)
-                 for u in urls]
-        order = np.argsort([-len(c) for c in chars], kind="stable")
-        lengths = np.array([len(chars[i]) for i in order])
-        grid = np.zeros((lengths[0] if len(urls) else 0, len(urls)), np.uint8)
-        for column, i in enumerate(order):
-            grid[:len(chars[i]), column] = chars[i]
+        """For each URL and rule: whether the URL starts with what the rule says.
+
+        URLs of like length go side by side, so many that their characters fit a
+        bounded table. A longer URL is a table of its own.
+        """
+        found = np.zeros((len(urls), len(self.ends) // 2), bool)
+        order = sorted(range(len(urls)), key=lambda i: -len(urls[i]))
+        start = 0
+        while start < len(order):
+            some = order[start:start + max(1, SLICE_CELLS // max(1, len(urls[order[start]])))]
+            found[some] = self._fits_side_by_side([urls[i] for i in some])
+            start += len(some)
+        return found
+
+    def _fits_side_by_side(self, urls: list[str]) -> np.ndarray:
+        """``fits`` for URLs sorted from the longest down."""
+        lengths = np.array([len(u) for u in urls])
+        grid = np.zeros((lengths[0], len(urls)), np.uint16)
+        for column, url in enumerate(urls):
+            grid[:len(url), column] = self._classes(url)
         done = np.zeros((len(urls), self.width), np.uint64)
         active = np.zeros_like(done)
         ready = np.broadcast_to(self.first, done.shape)
@@ -112,9 +138,8 @@ class RuleAutomaton:
             ready = self._shift(active) & ~self.first
             ready, active = self._skip(ready, active)
             done[:n] |= active
-        found = np.zeros((len(urls), len(self.ends)), bool)
-        for k, end in enumerate(self.ends):
-            found[order, k] = done[:, end // 64] >> np.uint64(end % 64) & np.uint64(1)
+        ends = np.array(self.ends)
+        found = (done[:, ends // 64] >> (ends % 64).astype(np.uint64) & np.uint64(1)).astype(bool)
         return found[:, ::2] | found[:, 1::2]
 
 
@@ -136,6 +161,7 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: tuple[UrlRule, ...] =
     ``host``, ``path``, ``rule`` (the longest of ``rules`` that fits, else
     null) and ``verdict``: that rule's, else that of the longest of ``globs``
     that fits, else allow. Null URLs and those without ``://`` fit no rule.
+    Repeated rows are judged alike, and no rows give no rows.
     """
     ranked = sorted(rules, key=lambda r: -len(r.name)) + sorted(globs, key=lambda r: -len(r.name))
     automaton = RuleAutomaton(tuple(ranked))
