@@ -20,7 +20,7 @@ WEIGHTS = (3, 1, 2)
 BUDGET_SHARE = 1.5
 MAX_COPIES = 2
 SEED = 7
-# The knapsack may fill so many words where fewer do not meet the budget.
+# The knapsack's table has at most about twice so many places, whatever the longest text.
 MAX_FREE_WORDS = 200_000
 
 
@@ -68,10 +68,34 @@ def shares(sizes: np.ndarray, counts: np.ndarray, words: int) -> np.ndarray:
     return taken
 
 
-def fill_rest(sizes: np.ndarray, counts: np.ndarray, taken: np.ndarray,
-              budget: int) -> np.ndarray:
-    """``taken`` with more documents, as close to the budget from below as those left allow."""
-    rest = budget - int((sizes * taken).sum())
+def fill_roughly(sizes: np.ndarray, counts: np.ndarray, taken: np.ndarray, rest: int,
+                 free: int) -> int:
+    """Take documents from the longest down until at most ``2 * free`` words are left to fill.
+
+    Returns the words left. More are left only if no other document fits in them.
+    """
+    # Once none fits beside ``free`` words, all documents left are longer than
+    # half of the rest, and the longest that fits is taken.
+    for spare in (free, 0):
+        for i in np.argsort(-sizes, kind="stable"):
+            if rest <= 2 * free:
+                return rest
+            if 0 < sizes[i] <= rest - spare:
+                more = min(int(counts[i] - taken[i]), (rest - spare) // int(sizes[i]))
+                taken[i] += more
+                rest -= more * int(sizes[i])
+    return rest
+
+
+def fill_rest(sizes: np.ndarray, counts: np.ndarray, taken: np.ndarray, budget: int,
+              free: int) -> np.ndarray:
+    """``taken`` with more documents, close to the budget from below.
+
+    At most ``2 * free`` words are filled as closely as the documents left allow.
+    """
+    rest = fill_roughly(sizes, counts, taken, budget - int((sizes * taken).sum()), free)
+    if not ((sizes > 0) & (sizes <= rest) & (taken < counts)).any():
+        return taken
     # reached[r]: the last size in a choice of documents that holds r words.
     reached = np.full(rest + 1, -1, np.int64)
     reached[0] = len(sizes)
@@ -104,9 +128,10 @@ def fill_budget(sizes: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarra
     total = int((sizes * counts).sum())
     if not total:
         return np.zeros(len(sizes), np.int64)
-    free, best, least = int(sizes.max()), None, budget + 1
+    free, best, least = min(int(sizes.max()), MAX_FREE_WORDS // 2), None, budget + 1
     while least:
-        taken = fill_rest(sizes, counts, shares(sizes, counts, max(budget - free, 0)), budget)
+        taken = fill_rest(sizes, counts, shares(sizes, counts, max(budget - free, 0)), budget,
+                          free)
         left = budget - int((sizes * taken).sum())
         if left < least:
             best, least = taken, left
