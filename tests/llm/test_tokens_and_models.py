@@ -16,7 +16,8 @@ from tokenizers import Tokenizer
 
 from tractlens.llm.mixing import fill_budget, mix_documents, take_mix
 from tractlens.llm.packing import hilbert_keys, join_pieces, pack_documents, word_vocabulary
-from tractlens.llm.quality_classifier import document_scores, score_quality, train_quality_model
+from tractlens.llm.quality_classifier import (document_scores, features, score_quality, some_of,
+                                              train_quality_model)
 from tractlens.llm.token_files import (byte_vocabulary, pack_numbers, read_token_files,
                                        unpack_numbers, write_token_files)
 from tractlens.llm.tokens import TextEncoder, id_type
@@ -146,6 +147,30 @@ def test_budget_is_filled_as_far_as_sizes_allow():
     assert fill_budget(np.array([3, 5, 1]), np.array([10, 10, 10]), 47) @ [3, 5, 1] == 47
 
 
+def test_small_budgets_are_filled_as_well_as_any_choice_could():
+    rng = np.random.default_rng(4)
+    for _ in range(40):
+        sizes = rng.choice(np.arange(3, 60), 4, replace=False)
+        counts = rng.integers(1, 4, 4)
+        budget = int(rng.integers(1, (sizes * counts).sum() + 1))
+        sums = (int(np.dot(c, sizes)) for c in product(*(range(n + 1) for n in counts)))
+        assert fill_budget(sizes, counts, budget) @ sizes == max(s for s in sums if s <= budget)
+
+
+def test_budget_with_very_long_texts_takes_little_memory():
+    short = np.arange(1, 3000)
+    for sizes, near in ((np.append(short, [10_000_000, 3_000_001]), 0),
+                        (np.array([10_000_000, 7_000_000, 4_000_000]), 4_000_000)):
+        counts = np.full(len(sizes), 3)
+        budget = int((sizes * counts).sum() * 0.7)
+        tracemalloc.start()
+        taken = fill_budget(sizes, counts, budget)
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert (taken >= 0).all() and (taken <= counts).all() and peak < 20e6
+        assert 0 <= budget - taken @ sizes <= near
+
+
 def test_mix_meets_its_targets(spark, odd_docs, no_docs, sf01):
     docs = spark.read.parquet(f"{sf01}/documents.parquet")
     mixed = mix_documents(docs)
@@ -216,6 +241,14 @@ def test_longest_rule_decides(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+def test_long_texts_give_a_bounded_share_of_their_features():
+    found = features(" ".join(f"w{i}" for i in range(300_000)).encode())
+    some = some_of(found, 1000)
+    assert len(found) > 200_000 and len(set(some)) == 1000 and set(some) <= set(found)
+    assert (some == some_of(found, 1000)).all() and some.max() > found.max() * 0.95
+    assert some_of(some, 1000) is some
+
+
 def test_classifier_scores_held_out_documents(spark, sf01, odd_docs, no_docs):
     labels = spark.read.parquet(f"{sf01}/labels.parquet")
     scored = document_scores(spark, sf01)

@@ -5,7 +5,9 @@ much more often good than bad texts have it (the log of the ratio), and a
 linear model with hinge loss is fitted on top by dual coordinate descent.
 
 The model is fitted on at most SAMPLE_DOCS labelled documents, chosen by a
-hash of their ids. Scoring reads every document in full.
+hash of their ids. Of a text with more than SAMPLE_FEATURES features it sees so
+many, drawn from all of them, which keeps what the fit holds below 400 MB.
+Scoring reads every document in full.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SAMPLE_DOCS = 12_000
+SAMPLE_FEATURES = 8_192
 FEATURE_BITS = 18
 EPOCHS = 10
 COST = 1.0
@@ -33,6 +36,13 @@ def features(text: bytes, bits: int = FEATURE_BITS) -> np.ndarray:
     return np.unique(mixed >> np.uint64(64 - bits)).astype(np.int64)
 
 
+def some_of(found: np.ndarray, most: int) -> np.ndarray:
+    """At most so many of a text's features, the same ones on every run."""
+    if len(found) <= most:
+        return found
+    return np.sort(np.random.default_rng(crc32(found.tobytes())).choice(found, most, replace=False))
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """Weights of the scaled features, and how a margin becomes a probability."""
@@ -110,11 +120,13 @@ def fit(rows: list[np.ndarray], good: np.ndarray, bits: int = FEATURE_BITS, epoc
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame,
-                        sample_docs: int = SAMPLE_DOCS) -> QualityModel:
-    """Fit on the labelled documents, ``sample_docs`` of them at most.
+                        sample_docs: int = SAMPLE_DOCS,
+                        sample_features: int = SAMPLE_FEATURES) -> QualityModel:
+    """Fit on the labelled documents, ``sample_docs`` of them and ``sample_features`` each at most.
 
     ``docs`` has doc_id and text, ``labels`` doc_id and quality. Ids with a
-    null or unknown label, or with contradicting ones, are left out.
+    null or unknown label, or with contradicting ones, are left out. A labelled
+    row given twice counts twice.
     """
     known = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
              .groupBy("doc_id").agg(F.min("quality").alias("quality"),
@@ -124,7 +136,8 @@ def train_quality_model(docs: DataFrame, labels: DataFrame,
 
     def featured(batches):
         for batch in batches:
-            found = [features(t or b"").astype(np.int32) for t in batch.column(1).to_pylist()]
+            found = [some_of(features(t or b""), sample_features).astype(np.int32)
+                     for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["good", "features"])
 
