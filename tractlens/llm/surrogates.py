@@ -3,9 +3,13 @@
 A surrogate depends on a key and on what it replaces, so one person's address
 becomes the same other address in every document. It keeps the format: digits
 stay digits, letters keep their case, card numbers keep a valid check digit,
-and names keep gender and script, also where they recur without a title. All values of the corpus are compared: where
-two would get one surrogate, or a surrogate is itself a value of the corpus,
-the next candidate is drawn, until all differ.
+and names keep gender and script, also where they recur without a title. All
+values of the corpus are compared: where two would get one surrogate, or a
+surrogate is itself a value of the corpus, the next candidate is drawn, until
+all differ.
+
+A name is known by the title before it. Names that never have one stay as they
+are.
 """
 
 from __future__ import annotations
@@ -18,12 +22,14 @@ from tractlens.llm.common import let, small_or_not, stored
 KEY = "replace this key in production"
 
 EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+# The value of a secret has a digit among its characters, or is too long for a word.
 SECRET = (r"(?<![A-Za-z0-9])(?i:password|passwd|pwd|secret|token|api[_-]?key)(?i:[_-]key)?[\"']?"
-          r"[ ]{0,2}[=:][ ]{0,2}[\"']?[A-Za-z0-9+/_-]{8,}")
+          r"[ ]{0,2}[=:][ ]{0,2}[\"']?(?=[A-Za-z+/_-]*+[0-9]|[A-Za-z+/_-]{20})[A-Za-z0-9+/_-]{8,}")
 ACCESS_KEY = r"\bA[KS]IA[0-9A-Z]{12,}\b"
 HEX_KEY = r"\b(?:[0-9a-f]{40}|[0-9a-f]{64})\b"
 IP_ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d]|\.\d)"
-CARD = r"(?<!\d)[3-6]\d{3}[ -]?\d{4}[ -]?\d{4}[ -]?\d{1,7}(?!\d)"
+CARD = (r"(?<!\d)(?:[3-6]\d{3}[ -]?\d{4}[ -]?\d{4}[ -]?\d{4}"
+        r"|3[47]\d{2}[ -]?\d{6}[ -]?\d{5})(?!\d)")
 SOCIAL_NUMBER = r"(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)"
 PHONE = (r"(?<![\w+])\+\d{1,3}[ .-]?\(\d{1,4}\)[ .-]?\d{2,4}[ .-]?\d{2,4}(?!\d)"
          r"|(?<![\w+])\+\d{1,3}(?:[ .-]?\d{2,4}){2,4}(?!\d)|\(\d{3}\) ?\d{3}-\d{4}(?!\d)"
@@ -32,8 +38,9 @@ PHONE = (r"(?<![\w+])\+\d{1,3}[ .-]?\(\d{1,4}\)[ .-]?\d{2,4}[ .-]?\d{2,4}(?!\d)"
          r"|(?<![\w+.-])0\d{1,4}[ /-]\d{3,4}[ -]?\d{3,4}(?![\w-]|\.\d)")
 WOMAN = r"(?:Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Госпожа|Κυρία)"
 MAN = r"(?:Mr|Herr|Monsieur|Señor|Sr|Господин|Κύριος)"
+EITHER = r"(?:Dr|Prof)"
 NAME_PART = r"\p{Lu}(?:(?!'s\b)[\p{L}'-])+"
-NAME = rf"\b(?:{WOMAN}|{MAN})\.? {NAME_PART}(?: {NAME_PART})?"
+NAME = rf"\b(?:{WOMAN}|{MAN}|{EITHER})\.? {NAME_PART}(?: {NAME_PART})?"
 ENTITY = f"(?U:{EMAIL})|{SECRET}|{ACCESS_KEY}|{HEX_KEY}|{IP_ADDRESS}|{CARD}|{SOCIAL_NUMBER}|{PHONE}|{NAME}"
 
 # Syllables that made-up names are put together from, and endings by gender.
@@ -113,10 +120,10 @@ def name_parts(name: Column) -> Column:
 
 
 def made_up_parts(name: Column, draw) -> Column:
-    """Surrogates of the name's parts; a given name gets an ending for its gender."""
-    woman = F.rlike(name, F.lit(f"^{WOMAN}"))
+    """Surrogates of the name's parts; a given name gets an ending for its gender, if known."""
+    woman, either = (F.rlike(name, F.lit(rf"^{title}\b")) for title in (WOMAN, EITHER))
     return let(name_parts(name), lambda parts: F.transform(parts, lambda part, i: F.concat(
-        draw(part), F.when((i == 0) & (F.size(parts) > 1), by_script(part, {
+        draw(part), F.when((i == 0) & (F.size(parts) > 1) & ~either, by_script(part, {
             script: F.when(woman, ends[0]).otherwise(ends[1])
             for script, ends in ENDINGS.items()})).otherwise(""))))
 
@@ -144,7 +151,7 @@ def surrogate(value: Column, attempt: Column, key: str) -> Column:
                 .when(fits(ACCESS_KEY), same_format(value, stream, 4))
                 .when(fits(HEX_KEY), same_format(value, stream))
                 .when(fits(IP_ADDRESS), octets)
-                .when(fits(CARD), with_check_digit(same_format(value, stream, 1)))
+                .when(fits(CARD), with_check_digit(same_format(value, stream, 2)))
                 .when(fits(NAME_PART), made_up_part(value, stream, attempt))
                 .otherwise(same_format(F.concat(value, F.repeat(F.lit("0"), F.greatest(
                     attempt - 15, F.lit(0)))), stream, country)))
@@ -166,15 +173,22 @@ def mentions(text: Column, names: Column) -> Column:
     """A pattern for names without their titles: in full, and each part alone.
 
     A part that the text also has in lower case is taken for an ordinary word,
-    and replaced only in the full name.
+    and replaced only in the full name. So is a part after "the", or before a
+    number or another capitalised word: "May 2020", "the Rose Garden".
     """
     full = F.transform(names, lambda n: F.array_join(name_parts(n), " "))
     alone = F.filter(F.flatten(F.transform(names, name_parts)), lambda part: ~F.rlike(
         text, F.concat(F.lit(r"(?<!\p{L})"), F.lower(part), F.lit(r"(?!\p{L})"))))
-    both = F.array_distinct(F.concat(F.filter(full, lambda n: F.contains(n, F.lit(" "))), alone))
-    return F.when(F.size(both) > 0, F.concat(
-        F.lit(f"{ENTITY}|(?<!\\p{{L}})(?:"), F.array_join(both, "|"), F.lit(r")(?!\p{L})"))
-    ).otherwise(ENTITY)
+    full = F.array_distinct(F.filter(full, lambda n: F.contains(n, F.lit(" "))))
+
+    def any_of(names: Column, before: str, after: str) -> Column:
+        return F.when(F.size(names) > 0, F.concat(
+            F.lit(f"{before}(?:"), F.array_join(names, "|"), F.lit(f"){after}")))
+
+    return F.concat_ws(
+        "|", F.lit(ENTITY), any_of(full, r"(?<!\p{L})", r"(?!\p{L})"),
+        any_of(F.array_distinct(alone), r"(?<!\p{L})(?<!\b[Tt]he )",
+               r"(?!\p{L}| \p{Lu}\p{L}| \d)"))
 
 
 def later_attempts(values: DataFrame, key: str) -> DataFrame:
