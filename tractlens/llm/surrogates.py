@@ -41,7 +41,9 @@ MAN = r"(?:Mr|Herr|Monsieur|Señor|Sr|Господин|Κύριος)"
 EITHER = r"(?:Dr|Prof)"
 NAME_PART = r"\p{Lu}(?:(?!'s\b)[\p{L}'-])+"
 NAME = rf"\b(?:{WOMAN}|{MAN}|{EITHER})\.? {NAME_PART}(?: {NAME_PART})?"
-ENTITY = f"(?U:{EMAIL})|{SECRET}|{ACCESS_KEY}|{HEX_KEY}|{IP_ADDRESS}|{CARD}|{SOCIAL_NUMBER}|{PHONE}|{NAME}"
+# A look at the first character spares most places of a text the longer patterns.
+ENTITY = (f"(?U:{EMAIL})|(?=[AaPpSsTt]){SECRET}|(?=A){ACCESS_KEY}|(?=[0-9a-f]){HEX_KEY}"
+          f"|(?=[0-9+(])(?:{IP_ADDRESS}|{CARD}|{SOCIAL_NUMBER}|{PHONE})|(?=[DFHMPSГΚ]){NAME}")
 
 # Syllables that made-up names are put together from, and endings by gender.
 LATIN = ("ba", "da", "fe", "ga", "ho", "ka", "le", "mi", "no", "pe", "ra", "so", "ti", "va", "we", "zo")
