@@ -138,3 +138,17 @@ def test_repeated_records_are_set_aside_whatever_their_headers(spark):
     kept = quality.rows_of_records(loans, repeated)
     assert kept.columns == loans.columns
     assert sorted(str(r["Record_Num_SF_CTF "]) for r in kept.collect()) == ["1", "1", "None", "None"]
+
+
+def test_rows_of_other_records_are_left_out_before_the_shuffle(spark):
+    loans = raw_loans(spark, [dict(record_num_sf_ctf=n % 900) for n in range(1000)])
+    repeated = quality.repeated_records([loans])
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if they were many
+    try:
+        kept = quality.rows_of_records(loans, repeated)
+        plan = kept._jdf.queryExecution().executedPlan().toString()
+        assert plan.index("SortMergeJoin") < plan.index("Exchange") < plan.index("BroadcastHashJoin")
+        assert sorted(r["record_num_sf_ctf"] for r in kept.collect()) == sorted([*range(100)] * 2)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -141,49 +141,75 @@ def type_conformance_violations(loans: Mapping[str, DataFrame], county_lookup: D
     return _union(frames).distinct()
 
 
+def record_key(raw: DataFrame) -> tuple[Column, Column]:
+    """Enterprise and record number, found by header name and type as the loan load does."""
+    names = normalized_columns(raw)
+    return (F.col(f"`{names['enterprise']}`").cast("int"),
+            F.col(f"`{names['record_num_sf_ctf']}`").cast("bigint"))
+
+
+def repeated_records(raw_files: Sequence[DataFrame]) -> DataFrame:
+    """Keys of records delivered more than once; null equals null. Only keys are shuffled."""
+    keys = []
+    for raw in raw_files:
+        enterprise, record = record_key(raw)
+        keys.append(raw.select(enterprise.alias("enterprise"), record.alias("record_num_sf_ctf")))
+    return (_union(keys).groupBy("enterprise", "record_num_sf_ctf")
+            .agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"))
+
+
 def duplicate_records(raw_files: Sequence[DataFrame], state_fips: int,
                       cbsa_metro_code: int) -> DataFrame:
     """Records delivered more than once, with their copies' agreement and scope.
 
-    Records are first counted by their key alone. Only the rows of repeated
-    ones are then compared whole: counted per (record, whole row), which merges
-    identical copies map-side, and per record. A record delivered very many
-    times never travels as many rows. Null equals null and NaN equals NaN.
+    Rows are compared whole: counted per (record, whole row), which merges
+    identical copies map-side, and per record. Of large files, pass only the
+    rows of repeated records (see ``rows_of_records``), as every row that
+    differs travels whole. Null equals null and NaN equals NaN.
     """
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), raw_files)
-    cols = rows.columns
     names = normalized_columns(rows)
-    ent, rec = names["enterprise"], names["record_num_sf_ctf"]
+    enterprise, record = record_key(rows)
     scoped = ((F.col(f"`{names['state_fips']}`") == state_fips)
               & (F.col(f"`{names['cbsa_metro_code']}`") == cbsa_metro_code))
-    key = [F.col(f"`{ent}`").cast("int"), F.col(f"`{rec}`").cast("bigint")]
-    repeated = (rows.groupBy(key[0].alias("_ent"), key[1].alias("_rec"))
-                .agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").drop("_n"))
-    rows = rows.join(repeated, key[0].eqNullSafe(F.col("_ent"))
-                     & key[1].eqNullSafe(F.col("_rec")), "left_semi")
-    versions = (rows.groupBy(*[F.col(f"`{c}`") for c in cols])
+    versions = (rows.groupBy(*[F.col(f"`{c}`") for c in rows.columns])
                 .agg(F.count(F.lit(1)).alias("_copies"),
                      F.bool_and(F.coalesce(scoped, F.lit(False))).alias("_scoped")))
-    return (versions.groupBy(F.col(f"`{ent}`").cast("int").alias("enterprise"),
-                             F.col(f"`{rec}`").cast("bigint").alias("record_num_sf_ctf"))
+    return (versions.groupBy(enterprise.alias("enterprise"), record.alias("record_num_sf_ctf"))
             .agg(F.sum("_copies").alias("occurrences"),
                  (F.count(F.lit(1)) == 1).alias("identical"),
                  F.bool_and("_scoped").alias("in_scope"))
             .where(F.col("occurrences") > 1))
 
 
+# Records are marked in this many words of 64 bits: at most 32 MB for each task, however many.
+MARK_WORDS = 1 << 20
+
+
 def rows_of_records(raw: DataFrame, records: DataFrame) -> DataFrame:
     """The raw rows of the given records, found by header name and type as the loan load does.
 
     ``records`` has ``enterprise`` and ``record_num_sf_ctf``; null equals null.
+    Each record sets one bit, chosen by its hash, in a small table that goes to
+    every task. Rows whose bit is not set are left out where they are read, so
+    that few others are shuffled to be compared with the records themselves.
     """
-    names = normalized_columns(raw)
+    def place(enterprise: Column, record: Column) -> tuple[Column, Column]:
+        number = F.xxhash64(enterprise, record)
+        return F.pmod(number, F.lit(MARK_WORDS)), F.shiftrightunsigned(number, 58).cast("int")
+
+    word, bit = place(F.col("enterprise"), F.col("record_num_sf_ctf"))
+    marks = (records.select(word.alias("_word"),
+                            F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("_bit"))
+             .groupBy("_word").agg(F.bit_or("_bit").alias("_bits")))
     wanted = records.select(F.col("enterprise").alias("_ent"),
                             F.col("record_num_sf_ctf").alias("_rec"))
-    return raw.join(
-        wanted, F.col(f"`{names['enterprise']}`").cast("int").eqNullSafe(F.col("_ent"))
-        & F.col(f"`{names['record_num_sf_ctf']}`").cast("bigint").eqNullSafe(F.col("_rec")),
-        "left_semi")
+    enterprise, record = record_key(raw)
+    word, bit = place(enterprise, record)
+    marked = raw.join(F.broadcast(marks), (word == F.col("_word"))
+                      & (F.getbit("_bits", bit) == 1), "left_semi")
+    return marked.join(wanted, enterprise.eqNullSafe(F.col("_ent"))
+                       & record.eqNullSafe(F.col("_rec")), "left_semi")
 
 
 def tract_attribute_conflicts(sets: DataFrame) -> DataFrame:
