@@ -10,7 +10,7 @@ from tests.helpers import county_lookup, typed_loans
 from tractlens import jobs
 from tractlens.plans import national, originations
 from tractlens.sources.delinquency import region_rates
-from tractlens.sources.loans import one_per_record, with_origination
+from tractlens.sources.loans import dated_loans, one_per_record, with_origination
 from tractlens.sources.loans import originations as read_records
 
 JAN, FEB, MAR = (datetime.date(2024, m, 1) for m in (1, 2, 3))
@@ -46,6 +46,28 @@ def test_rates_meet_earlier_delinquency(spark):
         **{(17043, FEB, lag): (1, 6.5, None, None) for lag in range(3)}}
 
 
+def test_series_meet_the_loans_as_one_row_per_county(spark):
+    loans = dated(spark, [dict(record_num_sf_ctf=1)], [(1, 1, 17031, MAR)])
+    # A made-up code too long for a county is no county of the loans.
+    wide = series(spark, [("County", "17031", "1", "2", "3"), ("County", "99999999999", "4", "5", "6")])
+    found = originations.monthly_rate_vs_delinquency(loans, wide, wide, 1)
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    assert {(r["lag"], int(r["rate_30_89"]), int(r["rate_90_plus"])) for r in found.collect()} == {
+        (0, 3, 3), (1, 2, 2)}
+
+
+def test_loans_and_records_are_merged_like_a_join(spark):
+    loans = typed_loans(spark, [dict(record_num_sf_ctf=n, rate_orig=r) for n, r in
+                                ((1, 5.0), (1, 5.0), (2, 6.0), (3, None), (None, 7.0))])
+    records = spark.createDataFrame([(1, 1, 17031, MAR), (1, 1, 17031, MAR), (1, 3, None, FEB),
+                                     (1, 4, 17031, FEB), (1, None, 17031, JAN)], RECORDS)
+    merged = dated_loans(loans, records)
+    joined = with_origination(one_per_record(loans), read_records(records))
+    assert merged.schema.simpleString() == joined.schema.simpleString()
+    assert sorted(map(str, merged.collect())) == sorted(map(str, joined.collect()))
+    assert "Join" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_matched_gap_equals_a_pairwise_version(spark, sf001):
     loans = jobs.dated_loans(jobs.workload(spark, sf001))
     rows = loans.select("state_fips", "area_concentrated_poverty", "rate_orig", "enterprise", "month",

@@ -17,7 +17,7 @@ from tractlens.operators.ttest import pooled_ttests
 from tractlens.plans.analysis import collect_coefficients, rate_ols
 from tractlens.plans.marts import model_rows
 from tractlens.plans.reports import COHORT_METRICS
-from tractlens.sources.delinquency import region_rates
+from tractlens.sources.delinquency import region_series, series_months
 
 TRACT = ["state_fips", "county_fips", "tract_2020"]
 # What a borrower's own finances and the purchaser say about the rate.
@@ -124,16 +124,23 @@ def county_delinquency_vs_state(series: dict[str, DataFrame]) -> DataFrame:
     """
     found = []
     for kind, wide in series.items():
-        rates = {level: region_rates(wide, name).withColumnRenamed("rate", f"{level}_rate")
-                 for level, name in (("county", "County"), ("state", "State"))}
-        nation = region_rates(wide.where(F.trim("fips_code") == "-----"), "National").select(
-            "year_month", F.col("rate").alias("national_rate"))
-        counties = (rates["county"].where(F.col("fips").isNotNull())
+        series = {level: region_series(rows, name).withColumnRenamed("rates", f"{level}_rates")
+                  for level, name, rows in (
+                      ("county", "County", wide), ("state", "State", wide),
+                      ("national", "National", wide.where(F.trim("fips_code") == "-----")))}
+        counties = (series["county"].where(F.col("fips").isNotNull())
                     .withColumnRenamed("fips", "county_code")
                     .withColumn("fips", F.expr("county_code div 1000")))
-        found.append(counties.join(rates["state"], ["fips", "year_month"], "left")
-                     .join(nation, "year_month", "left")
-                     .withColumn("delinquency_type", F.lit(kind)))
+        # Regions meet as whole series, one row each, and are parted into months last.
+        found.append(counties.join(series["state"], "fips", "left")
+                     .join(F.broadcast(series["national"].drop("fips")), F.lit(True), "left")
+                     .select("county_code", "state_rates", "national_rates",
+                             F.posexplode("county_rates").alias("place", "county_rate"))
+                     .where(F.col("county_rate").isNotNull())
+                     .select("county_code", F.get(series_months(wide), "place").alias("year_month"),
+                             "county_rate", F.get("state_rates", "place").alias("state_rate"),
+                             F.get("national_rates", "place").alias("national_rate"),
+                             F.lit(kind).alias("delinquency_type")))
     both = found[0]
     for other in found[1:]:
         both = both.unionByName(other)

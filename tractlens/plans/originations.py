@@ -6,11 +6,11 @@ with their records (see ``sources.loans.with_origination``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tractlens.functions.columns import compose_fips, mean_double
-from tractlens.sources.delinquency import region_rates
+from tractlens.sources.delinquency import region_series, series_months
 
 MONTHS_BACK = 12
 
@@ -24,22 +24,32 @@ def monthly_rate_vs_delinquency(loans: DataFrame, wide_30_89: DataFrame, wide_90
     """Loans and mean rate per county and month, beside the delinquency up to a year earlier.
 
     Loans shrink to a row per county and month before anything meets the
-    series. Each of these rows then looks up the months before it; a county or
-    month without a rate gives null.
+    series. Each of these rows meets its county's whole series, one row, and
+    looks up the months before it; a county or month without a rate gives null.
     """
     monthly = (loans.withColumn("county_code",
                                 compose_fips(F.col("state_fips"), F.col("county_fips")).cast("int"))
                .where(F.col("month").isNotNull() & F.col("county_code").isNotNull())
                .groupBy("county_code", "month")
-               .agg(F.count(F.lit(1)).alias("loans"), mean_double(F.col("rate_orig")).alias("avg_rate"))
-               .withColumn("lag", F.explode(F.sequence(F.lit(0), F.lit(months_back))))
-               .withColumn("year_month", F.add_months("month", -F.col("lag"))))
-    for wide, name in ((wide_30_89, "rate_30_89"), (wide_90_plus, "rate_90_plus")):
-        rates = region_rates(wide, "County").select(F.col("fips").cast("int").alias("county_code"),
-                                                    "year_month", F.col("rate").alias(name))
-        monthly = monthly.join(rates, ["county_code", "year_month"], "left")
-    return monthly.select("county_code", "month", "lag", "loans", "avg_rate", "rate_30_89",
-                          "rate_90_plus")
+               .agg(F.count(F.lit(1)).alias("loans"), mean_double(F.col("rate_orig")).alias("avg_rate")))
+    series = {"rate_30_89": wide_30_89, "rate_90_plus": wide_90_plus}
+    for name, wide in series.items():
+        counties = region_series(wide, "County").select(F.col("fips").alias(f"{name}_fips"),
+                                                        F.col("rates").alias(name))
+        # Spark takes a series for one number and would send all of them to every task.
+        monthly = monthly.join(counties.hint("merge"),
+                               F.col("county_code") == F.col(f"{name}_fips"), "left")
+
+    def rates_before(lag: Column) -> Column:
+        earlier = F.add_months("month", -lag)
+        return F.struct(lag.alias("lag"), *(
+            F.get(name, F.array_position(series_months(wide), earlier).cast("int") - 1).alias(name)
+            for name, wide in series.items()))
+
+    lags = F.transform(F.sequence(F.lit(0), F.lit(months_back)), rates_before)
+    return (monthly.select("county_code", "month", "loans", "avg_rate", F.inline(lags))
+            .select("county_code", "month", "lag", "loans", "avg_rate", "rate_30_89",
+                    "rate_90_plus"))
 
 
 def matched_rate_gap(loans: DataFrame) -> DataFrame:
