@@ -76,6 +76,14 @@ def test_a_workers_next_task_goes_on_with_the_parts_it_knows(spark, monkeypatch)
         assert len(encoder.seen) < 250 and encoder.kept_bytes > 1000
 
 
+def test_a_worker_remembers_half_a_million_words():
+    encoder = TextEncoder(word_vocabulary())
+    for start in range(0, 500_000, 100_000):
+        text = " ".join(f"w{n}" for n in range(start, start + 100_000))
+        encoder.encode_all(pa.array([text]), 7)
+    assert len(encoder.seen) >= 500_000
+
+
 def plain_ids(docs, vocabulary, end):
     own = Tokenizer.from_file(vocabulary)
     return [(r["doc_id"], own.encode(r["text"] or "", add_special_tokens=False).ids + [end])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
-from itertools import islice
+from itertools import chain
 from types import ModuleType
 
 import numpy as np
@@ -19,24 +19,21 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # With more bytes than this in known parts, a worker forgets those not in use.
-KEPT_BYTES = 48 << 20
-# What a known part takes in memory beside its characters and ids, about.
-PART_BYTES = 180
+KEPT_BYTES = 24 << 20
 # Texts of about this many bytes are encoded at a time.
 SLICE_BYTES = 4 << 20
 # New parts that the tokenizer gets at a time; it slows down on very long texts.
-LEARNT_PARTS = 1000
-CLOSING_MARKS = ".,!?;:"
+LEARNT_PARTS = 200
+
+# A part that ends in an ASCII letter and closing marks. No token holds a letter
+# and a mark after it, so "word," needs no look of its own.
+MARKED = r"(?s)^(?P<stem>.*[A-Za-z])(?P<marks>[.,!?;:]+)$"
 
 # Two white space characters in a row, or one at either end. Such texts are
 # left to the tokenizer, as are those that spell out a special token.
 ODD_SPACE = r"[\s\pZ\x0B\x1C-\x1F\x{85}]{2}|^[\s\pZ\x0B\x1C-\x1F\x{85}]|[\s\pZ\x0B\x1C-\x1F\x{85}]$"
 
 
-def part_size(part: tuple[str, bytes]) -> int:
-    return len(part[0]) + len(part[1]) + PART_BYTES
-
-
 class TextEncoder:
     """Encodes texts with a tokenizer file of the ``tokenizers`` library.
 
@@ -48,8 +45,12 @@ class TextEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.seen: dict[str, bytes] = {}
-        self.kept_bytes = 0
+        self.seen = pa.array([], pa.string())
+        self.seen_ids = pa.array([], pa.binary())
+
+    @property
+    def kept_bytes(self) -> int:
+        return self.seen.nbytes + self.seen_ids.nbytes
 
     @classmethod
     def of(cls, path: str) -> TextEncoder:
@@ -70,8 +71,8 @@ class TextEncoder:
 
     def encode_all(self, texts: pa.Array, end_id: int) -> pa.Array:
         """The ids of each text and the end id, as binary; null texts count as empty."""
-        end = np.array([end_id], self.kind).tobytes()
-        texts = pc.fill_null(texts, "")
+        end = pa.scalar(np.array([end_id], self.kind).tobytes(), pa.binary())
+        texts = pc.fill_null(texts, "").cast(pa.string())
         whole = pc.match_substring_regex(texts, ODD_SPACE)
         for special in self.specials:
             whole = pc.or_(whole, pc.match_substring(texts, special))
@@ -85,48 +86,56 @@ class TextEncoder:
         # A text's first word has no space before it, so it has ids of its own.
         firsts, first_of = np.unique(places[bounds[:-1]], return_inverse=True)
         places[bounds[:-1]] = len(names) + first_of
-        ids = [*self._ids_of([p if p[:1] == "\n" else " " + p for p in names.to_pylist()]),
-               *map(self.encode, names.take(pa.array(firsts)).to_pylist()), end]
-        places = np.insert(places, bounds[1:], len(ids) - 1)
-        joined = pa.array(ids, pa.binary()).take(pa.array(places))
-        ends = np.frombuffer(joined.buffers()[1], np.int32)[bounds + np.arange(len(bounds))]
+        first_ids = [self.encode(p) for p in names.take(pa.array(firsts)).to_pylist()]
+        ids = pa.concat_arrays([self._ids_of(names), pa.array(first_ids, pa.binary())])
+        joined = ids.take(pa.array(places))
+        ends = np.frombuffer(joined.buffers()[1], np.int32)[bounds]
         found = pa.Array.from_buffers(pa.binary(), len(texts),
                                       [None, pa.py_buffer(ends), joined.buffers()[2]])
-        return pc.replace_with_mask(found, whole, pa.array(
-            [self.encode(t) + end for t in texts.filter(whole).to_pylist()], pa.binary()))
-
-    def _ids_of(self, parts: list[str]) -> list[bytes]:
-        """The ids of different parts, each starting with white space."""
+        found = pc.replace_with_mask(found, whole, pa.array(
+            map(self.encode, texts.filter(whole).to_pylist()), pa.binary()))
+        return pc.binary_join_element_wise(found, end, b"")
+
+    def _ids_of(self, parts: pa.Array) -> pa.Array:
+        """The ids of different parts, each after a space unless it starts a line."""
+        marked = pc.extract_regex(parts, MARKED)
+        stems = pc.coalesce(pc.struct_field(marked, "stem"), parts).dictionary_encode()
+        marks = pc.fill_null(pc.struct_field(marked, "marks"), "").dictionary_encode()
+        mark_ids = pa.array(map(self.encode, marks.dictionary.to_pylist()), pa.binary())
+        return pc.binary_join_element_wise(self._stem_ids(stems.dictionary).take(stems.indices),
+                                           mark_ids.take(marks.indices), b"")
+
+    def _stem_ids(self, stems: pa.Array) -> pa.Array:
+        """The ids of different stems, from those seen before where possible."""
+        places = pc.index_in(stems, value_set=self.seen)
+        new, known = stems.filter(places.is_null()), len(self.seen)
+        new_ids = self._learn(new)
+        self.seen = pa.concat_arrays([self.seen, new])
+        self.seen_ids = pa.concat_arrays([self.seen_ids, new_ids])
+        places = pc.replace_with_mask(places, places.is_null(),
+                                      pa.array(np.arange(known, len(self.seen), dtype=np.int32)))
+        ids = self.seen_ids.take(places)
         if self.kept_bytes > KEPT_BYTES:
-            self.seen = {p: self.seen[p] for p in parts if p in self.seen}
-            self.kept_bytes = sum(map(part_size, self.seen.items()))
-        known = len(self.seen)
-        new = [p for p in parts if p not in self.seen]
-        # No token holds a letter and a mark after it, so "word," needs no look of its own.
-        stems = [p.rstrip(CLOSING_MARKS) for p in new]
-        stems = [s if s[-1:].isascii() and s[-1:].isalpha() else p for s, p in zip(stems, new)]
-        fresh = [s for s in dict.fromkeys(stems) if s not in self.seen]
-        for start in range(0, len(fresh), LEARNT_PARTS):
-            self._learn(fresh[start:start + LEARNT_PARTS])
-        for part, stem in zip(new, stems):
-            if part != stem:
-                self.seen[part] = self.seen[stem] + self._marks(part[len(stem):])
-        self.kept_bytes += sum(map(part_size, islice(self.seen.items(), known, None)))
-        return [self.seen[p] for p in parts]
-
-    def _marks(self, marks: str) -> bytes:
-        if marks not in self.seen:
-            self.seen[marks] = self.encode(marks)
-        return self.seen[marks]
-
-    def _learn(self, parts: list[str]) -> None:
-        """Encode new parts in one go; each token's last character tells whose it is."""
-        encoding = self.tokenizer.encode("".join(parts), add_special_tokens=False)
-        raw = np.array(encoding.ids, self.kind).tobytes()
-        last = np.fromiter((end for _, end in encoding.offsets), np.int64, len(encoding.ids))
-        cuts = np.searchsorted(last, np.cumsum([0, *map(len, parts)]), "right")
-        cuts = (cuts * np.dtype(self.kind).itemsize).tolist()
-        self.seen.update(zip(parts, map(raw.__getitem__, map(slice, cuts, cuts[1:]))))
+            self.seen, self.seen_ids = stems, ids
+        return ids
+
+    def _learn(self, parts: pa.Array) -> pa.Array:
+        """Encode new parts, many in one go; each token's last character tells whose it is."""
+        spaced = pc.if_else(pc.starts_with(parts, "\n"), parts,
+                            pc.binary_join_element_wise("", parts, " "))
+        sizes = pc.utf8_length(spaced).to_numpy()
+        raw, cuts, held = [], [np.zeros(1, np.int64)], 0
+        for start in range(0, len(parts), LEARNT_PARTS):
+            some = "".join(spaced.slice(start, LEARNT_PARTS).to_pylist())
+            encoding = self.tokenizer.encode(some, add_special_tokens=False)
+            raw.append(np.array(encoding.ids, self.kind))
+            last = np.fromiter(chain.from_iterable(encoding.offsets), np.int64)[1::2]
+            ends = np.cumsum(sizes[start:start + LEARNT_PARTS])
+            cuts.append(held + np.searchsorted(last, ends, "right"))
+            held += len(last)
+        ends = np.concatenate(cuts) * np.dtype(self.kind).itemsize
+        return pa.Array.from_buffers(pa.binary(), len(parts), [
+            None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(b"".join(raw))])
 
 
 def encode_batch(batch: pa.RecordBatch, path: str, end_id: int) -> Iterator[tuple]:
