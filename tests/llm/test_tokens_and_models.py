@@ -76,8 +76,9 @@ def test_a_workers_next_task_goes_on_with_the_parts_it_knows(spark, monkeypatch)
         assert len(encoder.seen) < 250 and encoder.kept_bytes > 1000
 
 
-def test_a_worker_remembers_half_a_million_words():
-    encoder = TextEncoder(word_vocabulary())
+@pytest.mark.parametrize("vocabulary", [word_vocabulary, byte_vocabulary])
+def test_a_worker_remembers_half_a_million_words(vocabulary):
+    encoder = TextEncoder(vocabulary())
     for start in range(0, 500_000, 100_000):
         text = " ".join(f"w{n}" for n in range(start, start + 100_000))
         encoder.encode_all(pa.array([text]), 7)
